@@ -1,0 +1,533 @@
+"""Per-series seasonal ARIMA routines used inside Spark tasks.
+
+These functions work on one series held as a NumPy array; Spark calls them
+once per ticker from ``applyInPandas``/``mapInPandas`` (see
+:mod:`barcast.models.arima`).  The method follows the automatic procedure
+of Hyndman and Khandakar (2008):
+
+* one seasonal difference when the seasonal strength of a moving-average
+  decomposition exceeds 0.64 (period above 1, more than two cycles);
+* up to two ordinary differences while the KPSS level statistic exceeds
+  its 5% critical value, 0.463 (Kwiatkowski et al., 1992);
+* a stepwise search over (p, q)(P, Q) and the constant, by AICc, starting
+  from four standard models, within p, q <= 5, P, Q <= 2 and 94 fits;
+* estimation by conditional sum of squares (CSS).  AR and MA factors are
+  parametrised through partial autocorrelations, so every candidate is
+  stationary and invertible; fits with a root of modulus under 1.01 are
+  rejected.
+
+The model of the differenced series ``w`` is
+``ar(B) sar(B^m) (w_t - mu) = ma(B) sma(B^m) e_t``, where ``mu`` is a mean
+(no differencing) or a drift (one difference) when a constant is included.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+
+MAX_P = 5
+MAX_Q = 5
+MAX_SP = 2
+MAX_SQ = 2
+MAX_D = 2
+MAX_MODELS = 94
+ROOT_MARGIN = 1.01
+KPSS_CRITICAL_5PCT = 0.463
+SEASONAL_STRENGTH_THRESHOLD = 0.64
+MAX_ITERATIONS = 60
+
+
+@dataclass
+class Spec:
+    """Orders of a seasonal ARIMA and whether it has a constant."""
+
+    p: int = 0
+    d: int = 0
+    q: int = 0
+    sp: int = 0
+    sd: int = 0
+    sq: int = 0
+    period: int = 1
+    constant: bool = False
+
+    @property
+    def n_coef(self) -> int:
+        return self.p + self.q + self.sp + self.sq + int(self.constant)
+
+    def label(self) -> str:
+        text = f"ARIMA({self.p},{self.d},{self.q})"
+        if self.sp or self.sd or self.sq:
+            text += f"({self.sp},{self.sd},{self.sq})[{self.period}]"
+        if self.constant:
+            text += " with drift" if self.d + self.sd == 1 else " with non-zero mean"
+        return text
+
+
+@dataclass
+class Fit:
+    """A fitted model: coefficients, residuals and information criteria."""
+
+    spec: Spec
+    phi: np.ndarray
+    theta: np.ndarray
+    sphi: np.ndarray
+    stheta: np.ndarray
+    mu: float
+    sigma2: float
+    loglik: float
+    aic: float
+    aicc: float
+    bic: float
+    residuals: np.ndarray
+    std_errors: np.ndarray = field(default_factory=lambda: np.zeros(0))
+
+    def terms(self) -> list[tuple[str, float, float]]:
+        names = (
+            [f"ar{i + 1}" for i in range(self.spec.p)]
+            + [f"ma{i + 1}" for i in range(self.spec.q)]
+            + [f"sar{i + 1}" for i in range(self.spec.sp)]
+            + [f"sma{i + 1}" for i in range(self.spec.sq)]
+        )
+        values = list(self.phi) + list(self.theta) + list(self.sphi) + list(self.stheta)
+        if self.spec.constant:
+            names.append("drift" if self.spec.d + self.spec.sd == 1 else "intercept")
+            values.append(self.mu)
+        se = list(self.std_errors) if len(self.std_errors) == len(values) else [float("nan")] * len(values)
+        return list(zip(names, [float(v) for v in values], [float(s) for s in se]))
+
+
+# ---------------------------------------------------------------- tests
+
+
+def is_constant(x: np.ndarray) -> bool:
+    return len(x) == 0 or bool(np.all(x == x[0]))
+
+
+def kpss_statistic(x: np.ndarray) -> float:
+    """KPSS level-stationarity statistic with Bartlett weights and
+    ``trunc(3 sqrt(n) / 13)`` lags."""
+    n = len(x)
+    e = x - x.mean()
+    s = np.cumsum(e)
+    eta = float(s @ s) / (n * n)
+    lags = int(3.0 * math.sqrt(n) / 13.0)
+    lrv = float(e @ e) / n
+    for lag in range(1, lags + 1):
+        lrv += 2.0 * (1.0 - lag / (lags + 1.0)) * float(e[lag:] @ e[:-lag]) / n
+    return eta / lrv if lrv > 0 else 0.0
+
+
+def seasonal_strength(x: np.ndarray, period: int) -> float:
+    """Strength of seasonality, ``max(0, 1 - var(remainder) / var(detrended))``,
+    from a centred moving-average decomposition."""
+    n = len(x)
+    if period <= 1 or n <= 2 * period:
+        return 0.0
+    if period % 2 == 0:
+        kernel = np.r_[0.5, np.ones(period - 1), 0.5] / period
+    else:
+        kernel = np.ones(period) / period
+    trend = np.convolve(x, kernel, mode="valid")
+    off = (len(kernel) - 1) // 2
+    detrended = x[off: off + len(trend)] - trend
+    phase = np.arange(off, off + len(trend)) % period
+    counts = np.bincount(phase, minlength=period)
+    index = np.bincount(phase, weights=detrended, minlength=period) / np.maximum(counts, 1)
+    index -= index.mean()
+    remainder = detrended - index[phase]
+    total = float(np.var(detrended))
+    if total <= 0:
+        return 0.0
+    return max(0.0, 1.0 - float(np.var(remainder)) / total)
+
+
+def seasonal_diffs(x: np.ndarray, period: int) -> int:
+    """0 or 1 seasonal differences."""
+    if period <= 1 or is_constant(x):
+        return 0
+    return int(seasonal_strength(x, period) > SEASONAL_STRENGTH_THRESHOLD)
+
+
+def ordinary_diffs(x: np.ndarray, max_d: int = MAX_D) -> int:
+    """Ordinary differences needed by repeated KPSS tests at 5%."""
+    d = 0
+    while d < max_d and len(x) > 2 and not is_constant(x):
+        if kpss_statistic(x) <= KPSS_CRITICAL_5PCT:
+            break
+        x = np.diff(x)
+        d += 1
+    return d
+
+
+def difference(y: np.ndarray, d: int, sd: int, period: int) -> np.ndarray:
+    w = y.astype(float)
+    for _ in range(sd):
+        w = w[period:] - w[:-period]
+    for _ in range(d):
+        w = np.diff(w)
+    return w
+
+
+# ---------------------------------------------------------------- polynomials
+
+
+def pacf_to_coef(r: np.ndarray) -> np.ndarray:
+    """Partial autocorrelations in (-1, 1) to stationary AR coefficients."""
+    a = np.zeros(0)
+    for k, rk in enumerate(r):
+        nxt = np.empty(k + 1)
+        nxt[k] = rk
+        nxt[:k] = a - rk * a[::-1]
+        a = nxt
+    return a
+
+
+def coef_to_pacf(a: np.ndarray) -> np.ndarray:
+    """Inverse of :func:`pacf_to_coef` (step-down recursion)."""
+    a = np.array(a, dtype=float)
+    r = np.zeros(len(a))
+    for k in range(len(a) - 1, -1, -1):
+        rk = a[k]
+        r[k] = rk
+        if k == 0:
+            break
+        denom = 1.0 - rk * rk
+        if abs(denom) < 1e-12:
+            return np.clip(r, -0.99, 0.99)
+        a = (a[:k] + rk * a[:k][::-1]) / denom
+    return r
+
+
+def ar_polynomial(phi: np.ndarray, sphi: np.ndarray, period: int) -> np.ndarray:
+    """Coefficients of ``(1 - sum phi B^i)(1 - sum sphi B^(i m))``, lowest first."""
+    base = np.r_[1.0, -np.asarray(phi, dtype=float)]
+    seasonal = np.zeros(period * len(sphi) + 1)
+    seasonal[0] = 1.0
+    if len(sphi):
+        seasonal[period::period] = -np.asarray(sphi, dtype=float)
+    return np.convolve(base, seasonal)
+
+
+def ma_polynomial(theta: np.ndarray, stheta: np.ndarray, period: int) -> np.ndarray:
+    """Coefficients of ``(1 + sum theta B^i)(1 + sum stheta B^(i m))``."""
+    base = np.r_[1.0, np.asarray(theta, dtype=float)]
+    seasonal = np.zeros(period * len(stheta) + 1)
+    seasonal[0] = 1.0
+    if len(stheta):
+        seasonal[period::period] = np.asarray(stheta, dtype=float)
+    return np.convolve(base, seasonal)
+
+
+def difference_polynomial(d: int, sd: int, period: int) -> np.ndarray:
+    poly = np.array([1.0])
+    for _ in range(d):
+        poly = np.convolve(poly, [1.0, -1.0])
+    for _ in range(sd):
+        s = np.zeros(period + 1)
+        s[0], s[period] = 1.0, -1.0
+        poly = np.convolve(poly, s)
+    return poly
+
+
+def min_root_modulus(coefs: np.ndarray, sign: float) -> float:
+    """Smallest root modulus of ``1 + sign * sum coefs B^i`` (inf if none)."""
+    coefs = np.asarray(coefs, dtype=float)
+    if len(coefs) == 0 or not np.any(coefs):
+        return math.inf
+    last = np.max(np.nonzero(coefs)[0])
+    poly = np.r_[1.0, sign * coefs[: last + 1]]
+    roots = np.roots(poly[::-1])
+    return float(np.min(np.abs(roots))) if len(roots) else math.inf
+
+
+# ---------------------------------------------------------------- estimation
+
+
+def _causal_inverse_filter(x: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """``e`` with ``ma(B) e = x`` and zero pre-sample values (invertible ``ma``).
+
+    Computed in the frequency domain with enough padding that the decaying
+    impulse response of ``1 / ma(B)`` does not wrap around.
+    """
+    n = len(x)
+    size = 1 << int(math.ceil(math.log2(max(4 * n, 256))))
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        out = np.fft.irfft(np.fft.rfft(x, size) / np.fft.rfft(ma, size), size)
+    return out[:n]
+
+
+class _Problem:
+    """CSS residuals of one candidate model on a differenced series."""
+
+    def __init__(self, w: np.ndarray, spec: Spec):
+        self.w = w
+        self.spec = spec
+        self.ncond = spec.p + spec.period * spec.sp
+        self.scale = float(np.std(w)) or 1.0
+
+    def unpack(self, z: np.ndarray, natural: bool):
+        s = self.spec
+        i = 0
+        parts = []
+        for k, sign in ((s.p, 1.0), (s.q, -1.0), (s.sp, 1.0), (s.sq, -1.0)):
+            v = z[i: i + k]
+            i += k
+            parts.append(v if natural else sign * pacf_to_coef(np.tanh(v)))
+        mu = float(z[i]) * (1.0 if natural else self.scale) if s.constant else 0.0
+        return parts[0], parts[1], parts[2], parts[3], mu
+
+    def residuals(self, z: np.ndarray, natural: bool = False) -> np.ndarray:
+        phi, theta, sphi, stheta, mu = self.unpack(z, natural)
+        m = self.spec.period
+        ar = ar_polynomial(phi, sphi, m)
+        ma = ma_polynomial(theta, stheta, m)
+        x = np.convolve(self.w - mu, ar)[: len(self.w)]
+        x[: self.ncond] = 0.0
+        e = x if len(ma) == 1 else _causal_inverse_filter(x, ma)
+        e = e[self.ncond:]
+        if not np.all(np.isfinite(e)):
+            return np.full(len(e), 1e150)
+        return e
+
+    def start(self) -> np.ndarray:
+        s = self.spec
+        z = np.zeros(s.n_coef)
+        if s.constant:
+            z[-1] = float(np.mean(self.w)) / self.scale
+        return z
+
+
+def _jacobian(fun, z: np.ndarray, r: np.ndarray) -> np.ndarray:
+    jac = np.empty((len(r), len(z)))
+    for j in range(len(z)):
+        h = 1e-6 * max(1.0, abs(z[j]))
+        zj = z.copy()
+        zj[j] += h
+        jac[:, j] = (fun(zj) - r) / h
+    return jac
+
+
+def _least_squares(fun, z0: np.ndarray) -> np.ndarray:
+    """Levenberg-Marquardt minimisation of ``sum(fun(z)**2)``."""
+    z = z0.copy()
+    r = fun(z)
+    f = float(r @ r)
+    if len(z) == 0:
+        return z
+    lam = 1e-3
+    for _ in range(MAX_ITERATIONS):
+        jac = _jacobian(fun, z, r)
+        g = jac.T @ r
+        a = jac.T @ jac
+        moved = False
+        for _ in range(12):
+            try:
+                step = np.linalg.solve(a + lam * np.diag(np.diag(a) + 1e-12), -g)
+            except np.linalg.LinAlgError:
+                lam *= 10
+                continue
+            zn = z + step
+            rn = fun(zn)
+            fn = float(rn @ rn)
+            if fn < f:
+                gain = f - fn
+                z, r, f = zn, rn, fn
+                lam = max(lam / 3.0, 1e-12)
+                moved = True
+                break
+            lam *= 4.0
+        if not moved or gain <= 1e-10 * (f + 1e-300):
+            break
+    return z
+
+
+def fit_css(y: np.ndarray, spec: Spec) -> Fit | None:
+    """Fit one model by CSS; None when it cannot be estimated or is rejected."""
+    w = difference(y, spec.d, spec.sd, spec.period)
+    prob = _Problem(w, spec)
+    nstar = len(w) - prob.ncond
+    k = spec.n_coef
+    npar = k + 1
+    if nstar - npar - 1 <= 0:
+        return None
+    z = _least_squares(prob.residuals, prob.start())
+    phi, theta, sphi, stheta, mu = prob.unpack(z, natural=False)
+    e = prob.residuals(z)
+    ssr = float(e @ e)
+    if not math.isfinite(ssr) or ssr >= 1e299:
+        return None
+    if min_root_modulus(ar_polynomial(phi, sphi, spec.period)[1:], 1.0) < ROOT_MARGIN:
+        return None
+    if min_root_modulus(ma_polynomial(theta, stheta, spec.period)[1:], 1.0) < ROOT_MARGIN:
+        return None
+    # Criteria use the full differenced length for every candidate, so
+    # models that condition on more initial values are not favoured.
+    n_used = len(w)
+    sigma2_css = ssr / nstar
+    if sigma2_css <= 0:
+        return None
+    loglik = -0.5 * n_used * (math.log(2.0 * math.pi * sigma2_css) + 1.0)
+    aic = -2.0 * loglik + 2.0 * npar
+    aicc = aic + 2.0 * npar * (npar + 1.0) / (n_used - npar - 1.0)
+    bic = aic + npar * (math.log(n_used) - 2.0)
+    sigma2 = ssr / max(nstar - k, 1)
+    fit = Fit(spec, phi, theta, sphi, stheta, mu, sigma2, loglik, aic, aicc, bic, e)
+    fit.std_errors = _standard_errors(prob, fit)
+    return fit
+
+
+def _standard_errors(prob: _Problem, fit: Fit) -> np.ndarray:
+    natural = np.r_[fit.phi, fit.theta, fit.sphi, fit.stheta, [fit.mu] if fit.spec.constant else []]
+    if len(natural) == 0:
+        return natural
+    def fun(v: np.ndarray) -> np.ndarray:
+        return prob.residuals(v, natural=True)
+
+    r = fun(natural)
+    jac = _jacobian(fun, natural, r)
+    try:
+        cov = fit.sigma2 * np.linalg.inv(jac.T @ jac)
+        return np.sqrt(np.clip(np.diag(cov), 0.0, None))
+    except np.linalg.LinAlgError:
+        return np.full(len(natural), np.nan)
+
+
+def mean_model(y: np.ndarray) -> Fit:
+    """ARIMA(0,0,0) with mean, for constant series (zero variance)."""
+    return exact_model(y, 0, 0, 1)
+
+
+def exact_model(y: np.ndarray, d: int, sd: int, period: int) -> Fit:
+    """The model of a series whose differences are constant: the differences
+    continue exactly (a mean or drift when allowed) with zero variance."""
+    w = difference(y, d, sd, period)
+    constant = d + sd <= 1
+    spec = Spec(0, d, 0, 0, sd, 0, period, constant)
+    mu = float(w[0]) if constant and len(w) else 0.0
+    return Fit(spec, np.zeros(0), np.zeros(0), np.zeros(0), np.zeros(0), mu, 0.0,
+               math.nan, math.nan, math.nan, math.nan, np.zeros(len(w)),
+               np.zeros(1) if constant else np.zeros(0))
+
+
+# ---------------------------------------------------------------- search
+
+
+def choose_differences(y: np.ndarray, period: int) -> tuple[int, int]:
+    """``(d, D)`` the automatic model takes."""
+    sd = seasonal_diffs(y, period)
+    x = difference(y, 0, sd, period)
+    return ordinary_diffs(x), sd
+
+
+def auto_arima(y: np.ndarray, period: int = 1) -> Fit | None:
+    """Stepwise AICc search; None when no candidate can be fitted."""
+    n = len(y)
+    if is_constant(y):
+        return mean_model(y)
+    d, sd = choose_differences(y, period)
+    if is_constant(difference(y, d, sd, period)):
+        return exact_model(y, d, sd, period)
+    seasonal = period > 1
+    max_p = min(MAX_P, n // 3)
+    max_q = min(MAX_Q, n // 3)
+    max_sp = min(MAX_SP, n // (3 * period)) if seasonal else 0
+    max_sq = min(MAX_SQ, n // (3 * period)) if seasonal else 0
+    allow_constant = d + sd <= 1
+    seen: dict[tuple, Fit | None] = {}
+
+    def score(key: tuple) -> float:
+        p, q, sp, sq, c = key
+        if p > max_p or q > max_q or sp > max_sp or sq > max_sq or min(key[:4]) < 0:
+            return math.inf
+        if c and not allow_constant:
+            return math.inf
+        if key not in seen:
+            if len(seen) >= MAX_MODELS:
+                return math.inf
+            seen[key] = fit_css(y, Spec(p, d, q, sp, sd, sq, period, bool(c)))
+        fit = seen[key]
+        return fit.aicc if fit is not None else math.inf
+
+    c0 = allow_constant
+    starts = [(2, 2, 1, 1, c0), (0, 0, 0, 0, c0), (1, 0, 1, 0, c0), (0, 1, 0, 1, c0)]
+    if c0:
+        starts.append((0, 0, 0, 0, False))
+    starts = [(min(p, max_p), min(q, max_q), min(sp, max_sp), min(sq, max_sq), c) for p, q, sp, sq, c in starts]
+    best, best_ic = None, math.inf
+    for key in starts:
+        ic = score(key)
+        if ic < best_ic:
+            best, best_ic = key, ic
+    if best is None:
+        return None
+    moves = [
+        (0, 0, -1, 0), (0, 0, 0, -1), (0, 0, 1, 0), (0, 0, 0, 1),
+        (0, 0, -1, -1), (0, 0, -1, 1), (0, 0, 1, -1), (0, 0, 1, 1),
+        (-1, 0, 0, 0), (0, -1, 0, 0), (1, 0, 0, 0), (0, 1, 0, 0),
+        (-1, -1, 0, 0), (-1, 1, 0, 0), (1, -1, 0, 0), (1, 1, 0, 0),
+    ]
+    improved = True
+    while improved and len(seen) < MAX_MODELS:
+        improved = False
+        p, q, sp, sq, c = best
+        candidates = [(p + a, q + b, sp + e, sq + f, c) for a, b, e, f in moves]
+        candidates.append((p, q, sp, sq, not c))
+        for key in candidates:
+            ic = score(key)
+            if ic < best_ic:
+                best, best_ic = key, ic
+                improved = True
+                break
+    return seen[best]
+
+
+# ---------------------------------------------------------------- forecasts
+
+
+def forecast(y: np.ndarray, fit: Fit, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard error of steps ``1..horizon``."""
+    s = fit.spec
+    if s.n_coef == 1 and s.constant and s.d == 0 and s.sd == 0 and fit.sigma2 == 0.0:
+        return np.full(horizon, fit.mu), np.zeros(horizon)
+    m = s.period
+    w = difference(y, s.d, s.sd, m)
+    ar = ar_polynomial(fit.phi, fit.sphi, m)
+    ma = ma_polynomial(fit.theta, fit.stheta, m)
+    ncond = s.p + m * s.sp
+    e = np.r_[np.zeros(ncond), fit.residuals]
+    z = np.r_[w - fit.mu, np.zeros(horizon)]
+    e = np.r_[e, np.zeros(horizon)]
+    nw = len(w)
+    for h in range(horizon):
+        t = nw + h
+        acc = 0.0
+        for i in range(1, len(ar)):
+            if ar[i] != 0.0 and t - i >= 0:
+                acc -= ar[i] * z[t - i]
+        for j in range(1, len(ma)):
+            if ma[j] != 0.0 and t - j >= 0:
+                acc += ma[j] * e[t - j]
+        z[t] = acc
+    w_future = z[nw:] + fit.mu
+    delta = difference_polynomial(s.d, s.sd, m)
+    hist = list(y.astype(float))
+    n = len(hist)
+    for h in range(horizon):
+        val = w_future[h]
+        for i in range(1, len(delta)):
+            val -= delta[i] * hist[n + h - i]
+        hist.append(val)
+    mean = np.array(hist[n:])
+    full_ar = np.convolve(ar, delta)
+    psi = np.zeros(horizon)
+    psi[0] = 1.0
+    for j in range(1, horizon):
+        v = ma[j] if j < len(ma) else 0.0
+        top = min(j, len(full_ar) - 1)
+        v -= float(full_ar[1: top + 1] @ psi[j - 1:: -1][:top])
+        psi[j] = v
+    se = np.sqrt(fit.sigma2 * np.cumsum(psi * psi))
+    return mean, se

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.operators.history import dated, require_history
-from barcast.schema import row_order
+from barcast.schema import order_columns, row_order
 
 
 def model_series(
@@ -34,13 +34,15 @@ def index_closes(rows: DataFrame, keys: Iterable[str] = ("ticker",), column: str
     """Number the non-null closes of already selected rows in row order."""
     keys = list(keys)
     kept = rows.where(F.col(column).isNotNull())
-    w = Window.partitionBy(*keys).orderBy(*row_order())
+    w = Window.partitionBy(*keys).orderBy(*row_order(columns=order_columns(rows)))
+    extra = ["is_synthetic"] if "is_synthetic" in rows.columns else []
     return kept.select(
         *keys,
         F.row_number().over(w).cast("int").alias("t"),
         "date",
         F.col(column).alias("price"),
         F.lag(F.col(column)).over(w).alias("prev"),
+        *extra,
     )
 
 

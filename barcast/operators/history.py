@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.schema import bar_columns, row_order
+from barcast.schema import bar_columns, order_columns, row_order
 
 DateLike = str | dt.date | None
 
@@ -105,7 +105,7 @@ def repair_ohlc(bars: DataFrame) -> DataFrame:
 def last_rows(bars: DataFrame, n: int, keys: Iterable[str] = ("ticker",), pos_col: str = "pos") -> DataFrame:
     """The last ``n`` dated rows per key in row order; ``pos`` 1 is the last."""
     keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy(*row_order(ascending=False))
+    w = Window.partitionBy(*keys).orderBy(*row_order(False, order_columns(bars)))
     return (
         dated(bars)
         .withColumn(pos_col, F.row_number().over(w).cast("int"))
@@ -129,7 +129,7 @@ def index_series(bars: DataFrame, column: str = "close", keys: Iterable[str] = (
     weekends and holidays vanish: ``(ticker, t, date, price)``."""
     keys = list(keys)
     rows = dated(bars).where(F.col(column).isNotNull())
-    w = Window.partitionBy(*keys).orderBy(*row_order())
+    w = Window.partitionBy(*keys).orderBy(*row_order(columns=order_columns(bars)))
     extra = [k for k in keys if k != "ticker"]
     return rows.select(
         *extra,

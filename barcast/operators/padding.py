@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.operators.history import dated
-from barcast.schema import row_order_struct
+from barcast.schema import bar_columns, row_order_struct
 
 PRICE_JITTER = 0.0019
 VOLUME_BAND = (0.8, 1.2)
@@ -29,7 +29,7 @@ def hash_uniform(seed: int, *parts: Column) -> Column:
     return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
 
 
-def pad_short_history(bars: DataFrame, min_rows: int = 30, seed: int = 123) -> DataFrame:
+def pad_short_history(bars: DataFrame, min_rows: int = 30, seed: int = 123, keep_columns: bool = False) -> DataFrame:
     """All dated rows (``is_synthetic`` false) plus invented rows for short
     tickers (``is_synthetic`` true).
 
@@ -47,8 +47,8 @@ def pad_short_history(bars: DataFrame, min_rows: int = 30, seed: int = 123) -> D
         )
         .where((F.col("_n") > 0) & (F.col("_n") < min_rows))
     )
-    offsets = F.sequence(F.lit(0), F.lit(min_rows) - F.col("_n"))
-    synth = anchors.select("ticker", "_a", F.explode(offsets).cast("int").alias("_k")).withColumn(
+    offsets = F.sequence(F.lit(0), (F.lit(min_rows) - F.col("_n")).cast("int"))
+    synth = anchors.select("ticker", "_a", F.explode(offsets).alias("_k")).withColumn(
         "date", F.date_sub(F.col("_a.date"), F.col("_k"))
     )
 
@@ -72,5 +72,6 @@ def pad_short_history(bars: DataFrame, min_rows: int = 30, seed: int = 123) -> D
         F.when(o.isNotNull() & c.isNotNull() & lo.isNotNull(), F.least(o, c, lo)).alias("low"),
         "close", "volume", F.lit(True).alias("is_synthetic"),
     )
-    real = rows.select(*PAD_COLUMNS, F.lit(False).alias("is_synthetic"))
-    return real.unionByName(synth)
+    kept = bar_columns(rows) if keep_columns else PAD_COLUMNS
+    real = rows.select(*kept, F.lit(False).alias("is_synthetic"))
+    return real.unionByName(synth, allowMissingColumns=True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from barcast.functions.numbers import pct_change
 from barcast.operators.history import dated, filter_price_band, last_rows
 from barcast.operators.stats import volatility_pct
-from barcast.schema import row_order
+from barcast.schema import order_columns, row_order
 
 SCREEN_LOOKBACK = 60
 SCREEN_MIN_WINDOW = 31
@@ -53,7 +53,8 @@ def window_drift_stats(
     ``min_window`` rows or with fewer than three closes are dropped.
     """
     keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy(*row_order()).rowsBetween(Window.unboundedPreceding, -1)
+    order = order_columns(windows)
+    w = Window.partitionBy(*keys).orderBy(*row_order(columns=order)).rowsBetween(Window.unboundedPreceding, -1)
     close = F.col("close")
     prev = F.last(close, ignorenulls=True).over(w)
     d = F.col("_d")
@@ -63,7 +64,7 @@ def window_drift_stats(
         .agg(
             F.count("*").alias("_rows"),
             F.count(close).alias("_n"),
-            F.max_by(close, F.when(close.isNotNull(), F.struct(*row_order_cols()))).alias("current_price"),
+            F.max_by(close, F.when(close.isNotNull(), F.struct(*order))).alias("current_price"),
             F.avg(d).alias("drift"),
             F.stddev_samp(d).alias("sd"),
             volatility_pct(close).alias("volatility"),

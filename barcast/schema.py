@@ -53,6 +53,21 @@ Z80 = 1.2815515655446004
 Z95 = 1.959963984540054
 
 
+def order_columns(df=None) -> list[str]:
+    """Row-order columns present in ``df`` (all of them when ``df`` is None).
+
+    Invented rows (``is_synthetic`` true) sort after real rows of the same
+    day, so the last row of a padded history is an invented one.
+    """
+    if df is None:
+        return list(ROW_ORDER_COLUMNS)
+    present = set(df.columns)
+    cols = [c for c in ROW_ORDER_COLUMNS if c in present]
+    if "is_synthetic" in present:
+        cols.insert(1, "is_synthetic")
+    return cols
+
+
 def row_order(ascending: bool = True, columns: list[str] | None = None) -> list[Column]:
     """Sort expressions of the row order (nulls first when ascending).
 
