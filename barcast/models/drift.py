@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.models.series import eligible_keys, model_series
+from barcast.schema import ROW_ORDER_SQL as _ASC
 from barcast.schema import Z80, Z95
+from barcast.sources.exchange import BARS_CTE as _BARS
 
 DRIFT_MODEL_LABEL = "ARIMA(0,1,0) with drift"
 
@@ -269,3 +271,103 @@ def model_summary_drift(fit: DataFrame) -> DataFrame:
         F.col("drift_se").alias("std_error"),
         "sigma2", "loglik", "aic", "aicc", "bic",
     )
+
+
+# Reference SQL (DuckDB) of the jobs above over the typed bars.
+
+# Model series (30 dated rows required, null closes removed), their
+# differences and the drift fit.
+DRIFT_FIT_CTE = f"""{_BARS},
+series AS (
+  SELECT ticker, date, close AS price, row_number() OVER (PARTITION BY ticker ORDER BY {_ASC}) AS t
+  FROM bars WHERE date IS NOT NULL AND close IS NOT NULL
+    AND ticker IN (SELECT ticker FROM bars WHERE date IS NOT NULL GROUP BY ticker HAVING count(*) >= 30)),
+diffs AS (SELECT *, price - lag(price) OVER (PARTITION BY ticker ORDER BY t) AS d FROM series),
+fit AS (SELECT ticker, count(*) AS n, arg_max(price, t) AS last_price, max(date) AS last_date,
+        avg(d) AS drift, stddev_samp(d) AS sd, count(d) AS m, var_pop(d) AS v FROM diffs GROUP BY ticker)"""
+
+
+def _bounds_sql(se: str) -> str:
+    return (
+        f"predicted - {Z80} * {se} AS lower_80, predicted + {Z80} * {se} AS upper_80, "
+        f"predicted - {Z95} * {se} AS lower_95, predicted + {Z95} * {se} AS upper_95"
+    )
+
+
+# Drift forecasts for steps 1..30 (``forecasts``).
+DRIFT_FORECASTS_CTE = (
+    DRIFT_FIT_CTE
+    + ", steps AS (SELECT ticker, CAST(k AS INT) AS step, last_date + CAST(k AS INT) AS date, "
+    "last_price + k * drift AS predicted, sd * sqrt(k) AS se, last_price "
+    "FROM (SELECT *, unnest(generate_series(1, 30)) AS k FROM fit WHERE n >= 3)), "
+    f"forecasts AS (SELECT ticker, step, date, predicted, {_bounds_sql('se')}, last_price FROM steps)"
+)
+
+PREDICT_PRICES_DRIFT_SQL = DRIFT_FORECASTS_CTE + " SELECT * FROM forecasts"
+
+FIT_ARIMA_DRIFT_CTE = (
+    DRIFT_FIT_CTE
+    + ", elig AS (SELECT ticker FROM bars WHERE date IS NOT NULL GROUP BY ticker HAVING count(*) >= 30), "
+    "f2 AS (SELECT e.ticker, coalesce(f.n, 0) AS n, f.* EXCLUDE (ticker, n), "
+    "CASE WHEN coalesce(f.n, 0) >= 3 AND f.v > 0 THEN -f.m / 2.0 * (ln(2 * pi() * f.v) + 1) END AS ll "
+    "FROM elig e LEFT JOIN fit f ON e.ticker = f.ticker), "
+    "models AS (SELECT ticker, CASE WHEN n >= 3 THEN 'ok' ELSE 'insufficient_data' END AS status, "
+    "CAST(n AS INT) AS n_obs, 0 AS p, 1 AS d, 0 AS q, "
+    "CASE WHEN n >= 3 THEN drift END AS drift, CASE WHEN n >= 3 THEN sqrt(sd * sd / m) END AS drift_se, "
+    "CASE WHEN n >= 3 THEN sd * sd END AS sigma2, ll AS loglik, -2 * ll + 4 AS aic, "
+    "CASE WHEN m > 3 THEN -2 * ll + 4 + 12.0 / (m - 3) END AS aicc, -2 * ll + 2 * ln(m) AS bic, "
+    "last_price, last_date FROM f2)"
+)
+
+FIT_ARIMA_DRIFT_SQL = FIT_ARIMA_DRIFT_CTE + " SELECT * FROM models"
+
+MODEL_SUMMARY_DRIFT_SQL = (
+    FIT_ARIMA_DRIFT_CTE
+    + f" SELECT ticker, 'drift' AS term, '{DRIFT_MODEL_LABEL}' AS model, drift AS estimate, "
+    "drift_se AS std_error, sigma2, loglik, aic, aicc, bic FROM models WHERE status = 'ok'"
+)
+
+FORECAST_MEAN_MODEL_SQL = (
+    DRIFT_FIT_CTE
+    + ", mf AS (SELECT ticker, count(*) AS n, avg(price) AS mean, stddev_samp(price) AS sd, "
+    "arg_max(price, t) AS last_price, max(date) AS last_date FROM series GROUP BY ticker HAVING count(*) >= 2), "
+    "steps AS (SELECT ticker, CAST(k AS INT) AS step, last_date + CAST(k AS INT) AS date, mean AS predicted, sd AS se, last_price "
+    "FROM (SELECT *, unnest(generate_series(1, 30)) AS k FROM mf)) "
+    f"SELECT ticker, step, date, predicted, {_bounds_sql('se')}, last_price FROM steps"
+)
+
+FIT_AR1_CSS_SQL = (
+    DRIFT_FIT_CTE
+    + ", p AS (SELECT ticker, price AS y, lag(price) OVER (PARTITION BY ticker ORDER BY t) AS x FROM series), "
+    "a AS (SELECT ticker, count(*) AS n, regr_slope(y, x) AS b, regr_intercept(y, x) AS c, "
+    "regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy FROM p GROUP BY ticker) "
+    "SELECT ticker, CAST(n - 1 AS INT) AS n_pairs, CASE WHEN n >= 4 AND sxx > 0 THEN b END AS phi, "
+    "CASE WHEN n >= 4 AND sxx > 0 THEN c END AS intercept, "
+    "CASE WHEN n >= 4 AND sxx > 0 THEN greatest(syy - sxy * sxy / sxx, 0) / (n - 3) END AS sigma2 FROM a"
+)
+
+TRAINING_ACCURACY_DRIFT_SQL = (
+    DRIFT_FIT_CTE
+    + ", e1 AS (SELECT d.ticker, d.t, d.price, d.d - f.drift AS e, "
+    "lag(d.price, 7) OVER (PARTITION BY d.ticker ORDER BY d.t) AS lag7 FROM diffs d JOIN fit f USING (ticker) WHERE f.n >= 3), "
+    "e2 AS (SELECT *, e - avg(e) OVER (PARTITION BY ticker) AS c FROM e1), "
+    "e3 AS (SELECT *, lag(c) OVER (PARTITION BY ticker ORDER BY t) AS c_prev FROM e2) "
+    "SELECT ticker, avg(e) AS me, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae, "
+    "avg(CASE WHEN price <> 0 AND e IS NOT NULL THEN 100 * e / price END) AS mpe, "
+    "avg(abs(CASE WHEN price <> 0 AND e IS NOT NULL THEN 100 * e / price END)) AS mape, "
+    "CASE WHEN avg(abs(price - lag7)) > 0 THEN avg(abs(e)) / avg(abs(price - lag7)) END AS mase, "
+    "CASE WHEN sum(c * c) > 0 THEN sum(c * c_prev) / sum(c * c) END AS acf1 FROM e3 GROUP BY ticker"
+)
+
+HOLDOUT_ACCURACY_DRIFT_SQL = (
+    DRIFT_FIT_CTE
+    + ", sn AS (SELECT *, count(*) OVER (PARTITION BY ticker) AS n_all FROM series), "
+    "tr AS (SELECT *, price - lag(price) OVER (PARTITION BY ticker ORDER BY t) AS d FROM sn WHERE n_all >= 33 AND t <= n_all - 30), "
+    "tf AS (SELECT ticker, count(*) AS n, arg_max(price, t) AS last_price, avg(d) AS drift, stddev_samp(d) AS sd FROM tr GROUP BY ticker), "
+    "te AS (SELECT ticker, t - (n_all - 30) AS k, price AS a FROM sn WHERE n_all >= 33 AND t > n_all - 30), "
+    "sc AS (SELECT te.ticker, tf.n, te.a, te.a - (last_price + k * drift) AS err, "
+    f"abs(te.a - (last_price + k * drift)) <= {Z95} * sd * sqrt(k) AS inside FROM te JOIN tf USING (ticker)) "
+    "SELECT ticker, CAST(max(n) AS INT) AS n_train, avg(abs(err)) AS mae, sqrt(avg(err * err)) AS rmse, "
+    "avg(CASE WHEN a <> 0 THEN 100 * abs(err) / abs(a) END) AS mape, avg(CAST(inside AS DOUBLE)) AS coverage_95 "
+    "FROM sc GROUP BY ticker"
+)

@@ -56,3 +56,32 @@ def history_with_forecast(bars: DataFrame, forecasts: DataFrame) -> DataFrame:
         F.col("predicted").alias("price"), "lower_95", "upper_95",
     )
     return history.unionByName(future)
+
+
+def _summary_sql() -> str:
+    from barcast.models.drift import DRIFT_FORECASTS_CTE
+
+    return (
+        DRIFT_FORECASTS_CTE
+        + ", fend AS (SELECT * FROM forecasts QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY step DESC) = 1), "
+        "fs AS (SELECT ticker, step, date, last_price, predicted, "
+        "(predicted - last_price) / nullif(last_price, 0) * 100 AS change_pct, "
+        "(upper_95 - lower_95) / nullif(predicted, 0) * 100 / 2 AS half_width_pct FROM fend)"
+    )
+
+
+# Reference SQL (DuckDB): final-step summary of the drift forecasts (``fsum``).
+FORECAST_SUMMARY_DRIFT_CTE = (
+    _summary_sql()
+    + ", fsum AS (SELECT ticker, step, date, last_price, predicted, change_pct, "
+    "CASE WHEN change_pct >= 0 THEN 'up' WHEN change_pct < 0 THEN 'down' END AS direction, half_width_pct FROM fs)"
+)
+
+FORECAST_SUMMARY_DRIFT_SQL = FORECAST_SUMMARY_DRIFT_CTE + " SELECT * FROM fsum"
+
+HISTORY_WITH_FORECAST_SQL = (
+    _summary_sql()
+    + " SELECT ticker, date, 'history' AS kind, close AS price, CAST(NULL AS DOUBLE) AS lower_95, CAST(NULL AS DOUBLE) AS upper_95 "
+    "FROM bars WHERE date IS NOT NULL AND close IS NOT NULL AND ticker IN (SELECT ticker FROM forecasts) "
+    "UNION ALL SELECT ticker, date, 'forecast', predicted, lower_95, upper_95 FROM forecasts"
+)

@@ -19,6 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.schema import bar_columns, order_columns, row_order
+from barcast.schema import BAR_COLUMNS_SQL as _COLS
+from barcast.schema import ROW_ORDER_DESC_SQL as _DESC
+from barcast.schema import ROW_ORDER_SQL as _ASC
+from barcast.sources.exchange import BARS_CTE as _BARS
 
 DateLike = str | dt.date | None
 
@@ -163,3 +167,38 @@ def price_volume_series(bars: DataFrame) -> DataFrame:
     return dated(bars).select("ticker", "date", "open", "close", "volume").unpivot(
         ["ticker", "date"], ["open", "close", "volume"], "measure", "value"
     )
+
+
+# Reference SQL (DuckDB) of the jobs above, over the typed bars (``BARS_CTE``).
+
+LATEST_BAR_SQL = f"{_BARS} SELECT {_COLS} FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY {_DESC}) AS _rn FROM bars WHERE date IS NOT NULL) WHERE _rn = 1"
+
+SLICE_HISTORY_SQL = f"{_BARS} SELECT {_COLS} FROM bars WHERE date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'"
+
+FILTER_PRICE_BAND_SQL = f"{_BARS} SELECT {_COLS} FROM bars WHERE close BETWEEN 0 AND 5000"
+
+DROP_MISSING_CLOSE_SQL = f"{_BARS} SELECT {_COLS} FROM bars WHERE close IS NOT NULL"
+
+PRICE_VOLUME_SERIES_SQL = (
+    f"{_BARS} SELECT ticker, date, 'open' AS measure, open AS value FROM bars WHERE date IS NOT NULL "
+    "UNION ALL SELECT ticker, date, 'close', close FROM bars WHERE date IS NOT NULL "
+    "UNION ALL SELECT ticker, date, 'volume', volume FROM bars WHERE date IS NOT NULL"
+)
+
+REPAIR_OHLC_SQL = (
+    f"{_BARS}, r AS (SELECT *, open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AS _ok FROM bars) "
+    "SELECT ticker, series, date, prev_close, open, "
+    "CASE WHEN _ok THEN greatest(open, close, high) END AS high, "
+    "CASE WHEN _ok THEN least(open, close, low) END AS low, last_trade_price, "
+    "CASE WHEN _ok THEN least(greatest(open, close, high), greatest(least(open, close, low), close)) END AS close, "
+    "avg_price, volume, turnover_lacs, traded, deliv_qty, deliv_per FROM r"
+)
+
+HISTORIES_IN_PRICE_BAND_SQL = f"{_BARS} SELECT {_COLS} FROM bars WHERE ticker IN (SELECT ticker FROM bars WHERE close BETWEEN 0 AND 5000)"
+
+TRAILING_BARS_SQL = f"{_BARS} SELECT {_COLS}, CAST(pos AS INT) AS pos FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY {_DESC}) AS pos FROM bars WHERE date IS NOT NULL) WHERE pos <= 60"
+
+INDEX_SERIES_SQL = f"{_BARS} SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY {_ASC}) AS INT) AS t, date, close AS price FROM bars WHERE date IS NOT NULL AND close IS NOT NULL"
+
+REQUIRE_HISTORY_SQL = f"{_BARS} SELECT {_COLS} FROM bars WHERE date IS NOT NULL AND ticker IN (SELECT ticker FROM bars WHERE date IS NOT NULL GROUP BY ticker HAVING count(*) >= 30)"
+

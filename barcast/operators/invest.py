@@ -94,3 +94,55 @@ def fractional_investment(forecasts: DataFrame, amount: float = 10000.0) -> Data
         F.round(value, 2).alias("future_value"),
         F.round(ret, 2).alias("return_pct"),
     )
+
+
+def _scenarios_cte() -> str:
+    from barcast.models.drift import DRIFT_FORECASTS_CTE
+
+    return (
+        DRIFT_FORECASTS_CTE
+        + ", sc AS (SELECT ticker, step, date, shares, predicted AS predicted_price, shares * predicted AS investment_value, "
+        "(shares * predicted - 10000.0) / 10000.0 * 100 AS return_pct "
+        "FROM (SELECT *, CAST(floor(10000.0 / last_price) AS DOUBLE) AS shares FROM forecasts WHERE last_price > 0))"
+    )
+
+
+# Reference SQL (DuckDB) of the investment jobs on the drift forecasts, amount 10,000.
+INVESTMENT_SCENARIOS_CTE = _scenarios_cte()
+
+INVESTMENT_SCENARIOS_SQL = INVESTMENT_SCENARIOS_CTE + " SELECT * FROM sc"
+
+INVESTMENT_OUTCOME_DRIFT_CTE = (
+    INVESTMENT_SCENARIOS_CTE
+    + ", outcome AS (SELECT ticker, 10000.0 AS amount, step, shares, investment_value, return_pct, "
+    "CASE WHEN return_pct >= 0 THEN 'up' ELSE 'down' END AS direction FROM sc "
+    "QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY step DESC) = 1)"
+)
+
+INVESTMENT_OUTCOME_DRIFT_SQL = INVESTMENT_OUTCOME_DRIFT_CTE + " SELECT * FROM outcome"
+
+INVESTMENT_MILESTONES_DRIFT_SQL = (
+    INVESTMENT_SCENARIOS_CTE
+    + ", hz AS (SELECT ticker, max(step) AS h FROM sc GROUP BY ticker), "
+    "ms AS (SELECT ticker, h, unnest([1, 7, 14, 30, h]) AS d, unnest([1, 2, 3, 4, 5]) AS i FROM hz), "
+    "md AS (SELECT * FROM ms QUALIFY row_number() OVER (PARTITION BY ticker, d ORDER BY i) = 1), "
+    "mp AS (SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY i) AS INT) AS position, "
+    "CAST(d AS INT) AS period_days, CAST(least(d, h) AS INT) AS step FROM md) "
+    "SELECT mp.ticker, position, period_days, step, predicted_price, investment_value, return_pct "
+    "FROM mp JOIN sc USING (ticker, step)"
+)
+
+
+def _fractional_sql() -> str:
+    from barcast.models.drift import DRIFT_FORECASTS_CTE
+
+    return (
+        DRIFT_FORECASTS_CTE
+        + ", fe AS (SELECT * FROM forecasts WHERE last_price > 0 QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY step DESC) = 1) "
+        "SELECT ticker, round(last_price, 2) AS current_price, round(predicted, 2) AS predicted_price, "
+        "round(10000.0 / last_price, 2) AS shares, round(10000.0 / last_price * predicted, 2) AS future_value, "
+        "round((10000.0 / last_price * predicted - 10000.0) / 10000.0 * 100, 2) AS return_pct FROM fe"
+    )
+
+
+FRACTIONAL_INVESTMENT_DRIFT_SQL = _fractional_sql()

@@ -186,3 +186,108 @@ def screen_requests_drift(validated: DataFrame, bars: DataFrame, k: int = 10) ->
     scored = drift_scores(per_request, F.col("horizon"), keys=["request_id", "ticker"])
     top = top_by_return_per(scored, ["request_id"], k)
     return top.select("request_id", "rank", "ticker", "current_price", "predicted_return")
+
+
+def _validation_cte() -> str:
+    from barcast.sources.exchange import BARS_CTE
+
+    return (
+        BARS_CTE
+        + ", known AS (SELECT DISTINCT ticker FROM bars), "
+        "r AS (SELECT request_id, kind, upper(trim(ticker)) AS ticker_norm, CAST(coalesce(horizon, 30) AS INT) AS horizon, "
+        "CAST(coalesce(amount, 10000) AS DOUBLE) AS amount, coalesce(start_date, DATE '2020-01-01') AS start_d, "
+        "end_date AS end_d, band_low, band_high FROM analysis_requests), "
+        "v AS (SELECT r.*, CASE "
+        "WHEN kind IS DISTINCT FROM 'screen' AND (ticker_norm IS NULL OR ticker_norm = '') THEN 'missing_ticker' "
+        "WHEN kind IS DISTINCT FROM 'screen' AND ticker_norm NOT IN (SELECT ticker FROM known) THEN 'unknown_ticker' "
+        "WHEN kind IN ('forecast', 'invest', 'screen') AND horizon < 1 THEN 'bad_horizon' "
+        "WHEN kind = 'invest' AND amount <= 0 THEN 'bad_amount' "
+        "WHEN end_d IS NOT NULL AND start_d > end_d THEN 'bad_range' "
+        "WHEN kind = 'screen' AND (band_low IS NULL OR band_high IS NULL OR band_low > band_high) THEN 'bad_band' "
+        "END AS reason FROM r)"
+    )
+
+
+# Reference SQL (DuckDB) of the request jobs.
+REQUEST_VALIDATION_CTE = _validation_cte()
+
+REQUEST_VALIDATION_SQL = (
+    REQUEST_VALIDATION_CTE
+    + " SELECT request_id, kind, ticker_norm, horizon, amount, reason IS NULL AS valid, reason FROM v"
+)
+
+
+def _request_rows(kind: str) -> str:
+    return (
+        f"rq AS (SELECT * FROM v WHERE reason IS NULL AND kind = '{kind}'), "
+        "rb AS (SELECT b.*, rq.request_id, rq.horizon, rq.amount FROM bars b JOIN rq ON b.ticker = rq.ticker_norm "
+        "WHERE b.date IS NOT NULL AND b.date >= rq.start_d AND (rq.end_d IS NULL OR b.date <= rq.end_d))"
+    )
+
+
+def _request_fit(kind: str) -> str:
+    from barcast.schema import ROW_ORDER_SQL
+
+    return (
+        REQUEST_VALIDATION_CTE + ", " + _request_rows(kind)
+        + ", rs AS (SELECT request_id, ticker, date, close AS price, horizon, amount, "
+        f"row_number() OVER (PARTITION BY request_id ORDER BY {ROW_ORDER_SQL}) AS t FROM rb "
+        "WHERE close IS NOT NULL AND request_id IN (SELECT request_id FROM rb GROUP BY request_id HAVING count(*) >= 30)), "
+        "rd AS (SELECT *, price - lag(price) OVER (PARTITION BY request_id ORDER BY t) AS d FROM rs), "
+        "rf AS (SELECT request_id, any_value(ticker) AS ticker, any_value(horizon) AS h, any_value(amount) AS amount, count(*) AS n, "
+        "arg_max(price, t) AS last_price, max(date) AS last_date, avg(d) AS drift, stddev_samp(d) AS sd "
+        "FROM rd GROUP BY request_id HAVING count(*) >= 3)"
+    )
+
+
+def _describe_requests_sql() -> str:
+    from barcast.operators.stats import describe_sql
+
+    return (
+        REQUEST_VALIDATION_CTE + ", " + _request_rows("describe") + ", "
+        + describe_sql("SELECT * FROM rb", "request_id, ticker") + " SELECT * FROM described"
+    )
+
+
+DESCRIBE_REQUESTS_SQL = _describe_requests_sql()
+
+FORECAST_REQUESTS_DRIFT_SQL = (
+    _request_fit("forecast")
+    + ", fe AS (SELECT *, last_price + h * drift AS predicted, sd * sqrt(h) AS se FROM rf) "
+    "SELECT request_id, ticker, CAST(h AS INT) AS step, last_date + CAST(h AS INT) AS date, last_price, predicted, "
+    "(predicted - last_price) / nullif(last_price, 0) * 100 AS change_pct, "
+    "CASE WHEN (predicted - last_price) / nullif(last_price, 0) >= 0 THEN 'up' "
+    "WHEN (predicted - last_price) / nullif(last_price, 0) < 0 THEN 'down' END AS direction, "
+    "(2 * 1.959963984540054 * se) / nullif(predicted, 0) * 100 / 2 AS half_width_pct FROM fe"
+)
+
+REQUEST_VALUATIONS_SQL = (
+    _request_fit("invest")
+    + ", fe AS (SELECT *, last_price + h * drift AS predicted, CAST(floor(amount / last_price) AS DOUBLE) AS shares "
+    "FROM rf WHERE last_price > 0) "
+    "SELECT request_id, ticker, CAST(h AS INT) AS horizon, amount, last_price, shares, predicted AS predicted_price, "
+    "shares * predicted AS investment_value, (shares * predicted - amount) / amount * 100 AS return_pct FROM fe"
+)
+
+
+def _screen_requests_sql() -> str:
+    from barcast.schema import ROW_ORDER_DESC_SQL
+
+    return (
+        REQUEST_VALIDATION_CTE
+        + ", rq AS (SELECT * FROM v WHERE reason IS NULL AND kind = 'screen'), "
+        f"win AS (SELECT * FROM (SELECT b.*, row_number() OVER (PARTITION BY ticker ORDER BY {ROW_ORDER_DESC_SQL}) AS pos "
+        "FROM bars b WHERE date IS NOT NULL) WHERE pos <= 60), "
+        "ws AS (SELECT ticker, count(*) AS nrows, count(close) AS n FROM win GROUP BY ticker), "
+        "wd AS (SELECT ticker, pos, close, close - lag(close) OVER (PARTITION BY ticker ORDER BY pos DESC) AS d FROM win WHERE close IS NOT NULL), "
+        "wf AS (SELECT ticker, arg_min(close, pos) AS current_price, avg(d) AS drift FROM wd GROUP BY ticker), "
+        "st AS (SELECT * FROM ws JOIN wf USING (ticker) WHERE nrows >= 31 AND n >= 3), "
+        "pairs AS (SELECT rq.request_id, rq.horizon, st.* FROM rq JOIN st ON EXISTS "
+        "(SELECT 1 FROM bars b WHERE b.ticker = st.ticker AND b.close BETWEEN rq.band_low AND rq.band_high)), "
+        "sc AS (SELECT request_id, ticker, current_price, (horizon * drift) / nullif(current_price, 0) * 100 AS predicted_return FROM pairs) "
+        "SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY predicted_return DESC NULLS LAST, ticker) AS INT) AS rank, "
+        "ticker, current_price, predicted_return FROM sc QUALIFY rank <= 10"
+    )
+
+
+SCREEN_REQUESTS_DRIFT_SQL = _screen_requests_sql()

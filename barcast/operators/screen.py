@@ -216,3 +216,42 @@ def row_order_cols_named() -> list[str]:
     from barcast.schema import ROW_ORDER_COLUMNS
 
     return [c for c in ROW_ORDER_COLUMNS if c != "date"]
+
+
+def _score_cte() -> str:
+    from barcast.schema import ROW_ORDER_DESC_SQL
+    from barcast.sources.exchange import BARS_CTE
+
+    return (
+        BARS_CTE
+        + ", cand AS (SELECT DISTINCT ticker FROM bars WHERE close BETWEEN 0 AND 5000), "
+        f"win AS (SELECT * FROM (SELECT b.*, row_number() OVER (PARTITION BY ticker ORDER BY {ROW_ORDER_DESC_SQL}) AS pos "
+        "FROM bars b WHERE date IS NOT NULL AND ticker IN (SELECT ticker FROM cand)) WHERE pos <= 60), "
+        "ws AS (SELECT ticker, count(*) AS nrows, count(close) AS n, stddev_samp(close) / nullif(avg(close), 0) * 100 AS volatility, "
+        "avg(volume) AS volume FROM win GROUP BY ticker), "
+        "wd AS (SELECT ticker, pos, close, close - lag(close) OVER (PARTITION BY ticker ORDER BY pos DESC) AS d FROM win WHERE close IS NOT NULL), "
+        "wf AS (SELECT ticker, arg_min(close, pos) AS current_price, avg(d) AS drift FROM wd GROUP BY ticker), "
+        "scores AS (SELECT ticker, current_price, current_price + 30 * drift AS predicted_price, "
+        "(30 * drift) / nullif(current_price, 0) * 100 AS predicted_return, volatility, volume "
+        "FROM ws JOIN wf USING (ticker) WHERE nrows >= 31 AND n >= 3)"
+    )
+
+
+# Reference SQL (DuckDB) of the drift screen (band 0-5,000, horizon 30, top 10).
+SCORE_TICKERS_DRIFT_CTE = _score_cte()
+
+SCORE_TICKERS_DRIFT_SQL = SCORE_TICKERS_DRIFT_CTE + " SELECT * FROM scores"
+
+SCREEN_TOP_STOCKS_DRIFT_CTE = (
+    SCORE_TICKERS_DRIFT_CTE
+    + ", screen AS (SELECT CAST(row_number() OVER (ORDER BY predicted_return DESC NULLS LAST, ticker) AS INT) AS rank, "
+    "ticker, current_price, predicted_price, predicted_return, volatility, volume FROM scores QUALIFY rank <= 10)"
+)
+
+SCREEN_TOP_STOCKS_DRIFT_SQL = SCREEN_TOP_STOCKS_DRIFT_CTE + " SELECT * FROM screen"
+
+SCREEN_SUMMARY_DRIFT_SQL = (
+    SCREEN_TOP_STOCKS_DRIFT_CTE
+    + " SELECT count(*) AS n_tickers, avg(predicted_return) AS mean_return, max(predicted_return) AS best_return, "
+    "arg_min(ticker, rank) AS best_ticker FROM screen"
+)

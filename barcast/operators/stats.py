@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from barcast.functions.numbers import direction, pct_change
 from barcast.operators.history import dated, last_rows, slice_history
 from barcast.schema import BAR_COLUMNS
+from barcast.schema import BAR_COLUMNS_SQL as _COLS
+from barcast.schema import ROW_ORDER_DESC_SQL as _DESC
+from barcast.schema import ROW_ORDER_SQL as _ASC
+from barcast.sources.exchange import BARS_CTE as _BARS
+from barcast.sources.quotes import QUOTE_BARS_SQL
 
 
 def list_tickers(bars: DataFrame) -> DataFrame:
@@ -201,3 +206,57 @@ def source_close_mismatch(bars: DataFrame, quote_bars: DataFrame, tolerance: flo
     return joined.where(F.abs(q - e) > F.lit(tolerance) * F.abs(e)).select(
         "ticker", "date", "exchange_close", "quote_close", pct_change(q, e).alias("diff_pct")
     )
+
+
+def describe_sql(rows_sql: str, keys: str = "ticker") -> str:
+    """SQL (DuckDB) CTEs describing ``rows_sql`` per ``keys``, ending in ``described``."""
+    return (
+        f"rows AS ({rows_sql}), "
+        f"st AS (SELECT {keys}, count(*) AS n_rows, avg(close) AS mean_close, max(high) AS max_high, min(low) AS min_low, "
+        f"avg(volume) AS mean_volume, stddev_samp(close) / nullif(avg(close), 0) * 100 AS volatility_pct FROM rows GROUP BY {keys}), "
+        f"l2 AS (SELECT {keys}, close, row_number() OVER (PARTITION BY {keys} ORDER BY {_DESC}) AS pos FROM rows WHERE date IS NOT NULL), "
+        f"ch AS (SELECT {keys}, max(CASE WHEN pos = 1 THEN close END) AS latest_close, max(CASE WHEN pos = 2 THEN close END) AS prev FROM l2 WHERE pos <= 2 GROUP BY {keys}), "
+        f"dd AS (SELECT st.*, latest_close, (latest_close - prev) / nullif(prev, 0) * 100 AS change_pct FROM st JOIN ch USING ({keys})), "
+        f"described AS (SELECT {keys}, n_rows, latest_close, change_pct, CASE WHEN change_pct >= 0 THEN 'up' WHEN change_pct < 0 THEN 'down' END AS direction, "
+        "mean_close, max_high, min_low, mean_volume, volatility_pct FROM dd)"
+    )
+
+
+LIST_TICKERS_SQL = f"{_BARS} SELECT DISTINCT ticker FROM bars"
+
+PRICE_STATS_SQL = (
+    f"{_BARS} SELECT ticker, count(*) AS n_rows, avg(close) AS mean_close, max(high) AS max_high, min(low) AS min_low, "
+    "avg(volume) AS mean_volume, stddev_samp(close) / nullif(avg(close), 0) * 100 AS volatility_pct FROM bars GROUP BY ticker"
+)
+
+DAILY_CHANGE_SQL = (
+    f"{_BARS}, l2 AS (SELECT ticker, close, row_number() OVER (PARTITION BY ticker ORDER BY {_DESC}) AS pos FROM bars WHERE date IS NOT NULL), "
+    "a AS (SELECT ticker, max(CASE WHEN pos = 1 THEN close END) AS last_close, max(CASE WHEN pos = 2 THEN close END) AS prev_close FROM l2 WHERE pos <= 2 GROUP BY ticker) "
+    "SELECT ticker, last_close, prev_close, (last_close - prev_close) / nullif(prev_close, 0) * 100 AS change_pct, "
+    "CASE WHEN (last_close - prev_close) / nullif(prev_close, 0) >= 0 THEN 'up' WHEN (last_close - prev_close) / nullif(prev_close, 0) < 0 THEN 'down' END AS direction FROM a"
+)
+
+DESCRIBE_TICKERS_CTE = f"{_BARS}, " + describe_sql("SELECT * FROM bars WHERE date BETWEEN DATE '2020-01-01' AND DATE '2024-12-31'")
+
+DESCRIBE_TICKERS_SQL = DESCRIBE_TICKERS_CTE + " SELECT * FROM described"
+
+HISTORY_PROFILE_SQL = (
+    f"{_BARS} SELECT ticker, count(*) AS n_rows, count(*) FILTER (WHERE close IS NULL) AS n_missing_close, "
+    "max(date) FILTER (WHERE close IS NOT NULL) AS last_close_date, count(*) < 30 AS needs_padding, "
+    "count(*) >= 30 AS can_forecast, count(*) >= 31 AS can_screen FROM bars WHERE date IS NOT NULL GROUP BY ticker"
+)
+
+DUPLICATE_BAR_REPORT_SQL = (
+    f"{_BARS}, c AS (SELECT {_COLS}, count(*) AS k FROM bars WHERE date IS NOT NULL GROUP BY ALL) "
+    "SELECT ticker, date, CAST(sum(k) AS BIGINT) AS n_rows, count(*) AS n_distinct, "
+    "list_sort(list_distinct(list(series) FILTER (WHERE series IS NOT NULL))) AS series_list "
+    "FROM c GROUP BY ticker, date HAVING sum(k) >= 2"
+)
+
+SOURCE_CLOSE_MISMATCH_SQL = (
+    f"{_BARS}, e AS (SELECT ticker, date, min(close) AS exchange_close FROM bars WHERE series = 'EQ' AND date IS NOT NULL AND close IS NOT NULL GROUP BY ticker, date), "
+    f"q AS (SELECT ticker, date, close AS quote_close FROM ({QUOTE_BARS_SQL}) WHERE close IS NOT NULL) "
+    "SELECT ticker, date, exchange_close, quote_close, (quote_close - exchange_close) / nullif(exchange_close, 0) * 100 AS diff_pct "
+    "FROM e JOIN q USING (ticker, date) WHERE abs(quote_close - exchange_close) > 0.005 * abs(exchange_close)"
+)
+

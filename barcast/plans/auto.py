@@ -60,3 +60,12 @@ def prototype_investment_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     series = predict.series_by_date(load_close_bars(spark, data_dir))
     forecasts = arima.forecast_arima(arima.fit_arima(series, PROTOTYPE_PERIOD), PROTOTYPE_HORIZON)
     return invest.fractional_investment(forecasts, PROTOTYPE_AMOUNT)
+
+
+def forecast_additive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend plus weekly and yearly seasonality per ticker on real dates:
+    every history date and 30 future days, with components and 80% bounds."""
+    from barcast.models.additive import forecast_additive as additive
+    from barcast.operators.history import close_series, dated
+
+    return additive(close_series(dated(load_bars(spark, data_dir))), HORIZON, 0.8)

@@ -95,3 +95,23 @@ def approx_close_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_symbol_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.approx_daily_symbol_counts(read_table(spark, data_dir, "quote_downloads"))
+
+
+def _format_report_sql() -> str:
+    from barcast.operators.stats import DESCRIBE_TICKERS_CTE
+
+    def fixed(x: str, decimals: int) -> str:
+        return f"format('{{:,.{decimals}f}}', round({x}, {decimals}))"
+
+    return (
+        DESCRIBE_TICKERS_CTE
+        + " SELECT ticker, "
+        f"coalesce('₹' || {fixed('latest_close', 2)}, 'N/A') AS price_label, "
+        f"coalesce(CASE WHEN change_pct >= 0 THEN '+' ELSE '-' END || {fixed('abs(change_pct)', 2)} || '%', 'N/A') AS change_label, "
+        f"coalesce({fixed('mean_volume', 0)}, 'N/A') AS volume_label, "
+        f"coalesce({fixed('volatility_pct', 2)} || '%', 'N/A') AS volatility_label FROM described"
+    )
+
+
+# Reference SQL (DuckDB) of the printable labels.
+FORMAT_REPORT_SQL = _format_report_sql()

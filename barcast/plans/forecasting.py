@@ -89,3 +89,23 @@ def ticker_report_card(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(summary, "ticker", "left")
         .join(outcome, "ticker", "left")
     )
+
+
+def _report_card_sql() -> str:
+    from barcast.models.summaries import FORECAST_SUMMARY_DRIFT_CTE
+    from barcast.operators.invest import INVESTMENT_OUTCOME_DRIFT_CTE
+    from barcast.operators.stats import describe_sql
+
+    describe = describe_sql("SELECT * FROM bars WHERE date BETWEEN DATE '2020-01-01' AND DATE '2024-12-31'")
+    return (
+        INVESTMENT_OUTCOME_DRIFT_CTE
+        + FORECAST_SUMMARY_DRIFT_CTE[FORECAST_SUMMARY_DRIFT_CTE.index(", fend AS"):]
+        + ", " + describe
+        + " SELECT d.ticker, d.latest_close, d.change_pct, d.volatility_pct, s.predicted, "
+        "s.change_pct AS forecast_change_pct, s.half_width_pct, o.investment_value, o.return_pct "
+        "FROM described d LEFT JOIN fsum s USING (ticker) LEFT JOIN outcome o USING (ticker)"
+    )
+
+
+# Reference SQL (DuckDB) of the report card.
+TICKER_REPORT_CARD_SQL = _report_card_sql()

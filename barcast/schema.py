@@ -93,3 +93,15 @@ def bar_columns(df) -> list[str]:
     """The bar columns present in ``df``, in output order."""
     present = set(df.columns)
     return [c for c in BAR_COLUMNS if c in present]
+
+
+def _sql_order(descending: bool) -> str:
+    if descending:
+        return ", ".join(f"{c} DESC NULLS LAST" for c in ROW_ORDER_COLUMNS)
+    return ", ".join(f"{c} ASC NULLS FIRST" for c in ROW_ORDER_COLUMNS)
+
+
+# The row order in SQL, ascending and its exact reverse.
+ROW_ORDER_SQL = _sql_order(False)
+ROW_ORDER_DESC_SQL = _sql_order(True)
+BAR_COLUMNS_SQL = ", ".join(BAR_COLUMNS)

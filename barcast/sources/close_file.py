@@ -43,3 +43,19 @@ def read_clean_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         plain_number(volume.cast("string")).alias("volume"),
     )
     return close_history_bars(raw)
+
+
+# Close-only rows in the bar layout (the reference SQL of close_history_bars).
+CLOSE_HISTORY_BARS_SQL = r"""
+SELECT ticker,
+  CASE WHEN regexp_full_match(_t, '\d{4}[-/]\d{1,2}[-/]\d{1,2}')
+       THEN CAST(try_strptime(printf('%04d-%02d-%02d',
+              CAST(regexp_extract(_t, '^(\d{4})[-/](\d{1,2})[-/](\d{1,2})$', 1) AS INT),
+              CAST(regexp_extract(_t, '^(\d{4})[-/](\d{1,2})[-/](\d{1,2})$', 2) AS INT),
+              CAST(regexp_extract(_t, '^(\d{4})[-/](\d{1,2})[-/](\d{1,2})$', 3) AS INT)), '%Y-%m-%d') AS DATE)
+  END AS date,
+  CAST(NULL AS DOUBLE) AS open, CAST(NULL AS DOUBLE) AS high, CAST(NULL AS DOUBLE) AS low,
+  CASE WHEN isnan(close) OR isinf(close) THEN NULL ELSE close END AS close,
+  CAST(volume AS DOUBLE) AS volume
+FROM (SELECT *, trim(date_text) AS _t FROM close_history)
+"""

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.functions.dates import parse_day_first
+from barcast.functions.dates import MONTH_ABBREVIATIONS, MONTH_NAMES, parse_day_first
 from barcast.functions.numbers import is_bad_number_text, plain_number
 from barcast.schema import NUMERIC_BAR_COLUMNS, RAW_SOURCE_COLUMN
 
@@ -112,3 +112,64 @@ def write_exchange_ingest(raw: DataFrame, bars_path: str, quarantine_path: str)
     """Write typed bars and quarantined rows to two separate Parquet folders."""
     typed_bars(raw).write.mode("errorifexists").parquet(bars_path)
     quarantine_rows(raw).write.mode("errorifexists").parquet(quarantine_path)
+
+
+def _number_sql(raw: str) -> str:
+    t = f"trim(CAST({raw} AS VARCHAR))"
+    return rf"CASE WHEN regexp_full_match({t}, '[+-]?\d+(\.\d+)?') THEN CAST({t} AS DOUBLE) END"
+
+
+def _bad_number_sql(raw: str) -> str:
+    t = f"trim(CAST({raw} AS VARCHAR))"
+    return rf"({t} IS NOT NULL AND {t} NOT IN ('', '-') AND NOT regexp_full_match({t}, '[+-]?\d+(\.\d+)?'))"
+
+
+_MONTHS_SQL = "[" + ", ".join(f"'{m}'" for m in MONTH_NAMES + MONTH_ABBREVIATIONS) + "]"
+
+# Day-first date parts of the raw exchange rows, in SQL (DuckDB dialect).
+_EXCHANGE_DATE_PARTS_SQL = rf"""
+SELECT *,
+  CASE WHEN _y IS NOT NULL AND _m IS NOT NULL AND _d IS NOT NULL AND _m > 0
+       THEN CAST(try_strptime(printf('%04d-%02d-%02d', _y, _m, _d), '%Y-%m-%d') AS DATE) END AS _date
+FROM (
+  SELECT *,
+    CAST(_dd AS INT) AS _d,
+    CASE WHEN regexp_full_match(_mm, '\d+') THEN CAST(_mm AS INT)
+         ELSE ((list_position({_MONTHS_SQL}, lower(_mm)) - 1) % 12) + 1 END AS _m,
+    CASE WHEN length(_yy) = 2
+         THEN CAST(_yy AS INT) + CASE WHEN CAST(_yy AS INT) >= 69 THEN 1900 ELSE 2000 END
+         ELSE CAST(_yy AS INT) END AS _y
+  FROM (
+    SELECT *,
+      CASE WHEN regexp_full_match(_t, '(\d{{1,2}})[-/. ](\d{{1,2}}|[A-Za-z]+)[-/. ](\d{{4}}|\d{{2}})')
+           THEN regexp_extract(_t, '^(\d{{1,2}})[-/. ](\d{{1,2}}|[A-Za-z]+)[-/. ](\d{{4}}|\d{{2}})$', 1)
+           WHEN regexp_full_match(_t, '\d{{8}}') THEN substr(_t, 1, 2) END AS _dd,
+      CASE WHEN regexp_full_match(_t, '(\d{{1,2}})[-/. ](\d{{1,2}}|[A-Za-z]+)[-/. ](\d{{4}}|\d{{2}})')
+           THEN regexp_extract(_t, '^(\d{{1,2}})[-/. ](\d{{1,2}}|[A-Za-z]+)[-/. ](\d{{4}}|\d{{2}})$', 2)
+           WHEN regexp_full_match(_t, '\d{{8}}') THEN substr(_t, 3, 2) END AS _mm,
+      CASE WHEN regexp_full_match(_t, '(\d{{1,2}})[-/. ](\d{{1,2}}|[A-Za-z]+)[-/. ](\d{{4}}|\d{{2}})')
+           THEN regexp_extract(_t, '^(\d{{1,2}})[-/. ](\d{{1,2}}|[A-Za-z]+)[-/. ](\d{{4}}|\d{{2}})$', 3)
+           WHEN regexp_full_match(_t, '\d{{8}}') THEN substr(_t, 5, 4) END AS _yy
+    FROM (SELECT *, trim(CAST(date_text AS VARCHAR)) AS _t FROM exchange_bars)
+  )
+)
+"""
+
+# Typed bars from the raw exchange rows (the reference SQL of typed_bars).
+TYPED_BARS_SQL = (
+    "SELECT CAST(ticker AS VARCHAR) AS ticker, CAST(series AS VARCHAR) AS series, _date AS date, "
+    + ", ".join(f"{_number_sql(RAW_SOURCE_COLUMN[c])} AS {c}" for c in NUMERIC_BAR_COLUMNS)
+    + f" FROM ({_EXCHANGE_DATE_PARTS_SQL})"
+)
+
+# Quarantined raw rows with the first failing check.
+QUARANTINE_ROWS_SQL = (
+    "SELECT ticker, series, date_text, reason FROM ("
+    "SELECT ticker, series, CAST(date_text AS VARCHAR) AS date_text, "
+    "CASE WHEN _date IS NULL THEN 'bad_date' WHEN "
+    + " OR ".join(_bad_number_sql(RAW_SOURCE_COLUMN[c]) for c in NUMERIC_BAR_COLUMNS)
+    + f" THEN 'bad_number' END AS reason FROM ({_EXCHANGE_DATE_PARTS_SQL})) WHERE reason IS NOT NULL"
+)
+
+# Prefix that names the typed bars ``bars`` for queries written over them.
+BARS_CTE = f"WITH bars AS ({TYPED_BARS_SQL})"

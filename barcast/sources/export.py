@@ -61,3 +61,13 @@ def write_bars_by_year(bars: DataFrame, path: str, fmt: str = "parquet") -> Data
     if mismatches:
         raise RuntimeError(f"read-back of {path} differs from the rows written")
     return back.groupBy("year").agg(F.count("*").alias("n_rows"))
+
+
+def _rows_per_year_sql() -> str:
+    from barcast.sources.exchange import TYPED_BARS_SQL
+
+    return f"SELECT CAST(year(date) AS INT) AS year, count(*) AS n_rows FROM ({TYPED_BARS_SQL}) GROUP BY 1"
+
+
+# Reference SQL (DuckDB) of the rows written per year.
+ROWS_PER_YEAR_SQL = _rows_per_year_sql()

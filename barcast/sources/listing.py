@@ -73,3 +73,31 @@ def ingest_report(universe: DataFrame, histories: DataFrame) -> DataFrame:
 def missing_symbols(universe: DataFrame, histories: DataFrame) -> DataFrame:
     """Universe tickers that loaded no rows (the failures alone)."""
     return universe.select("ticker").join(histories.select("ticker"), "ticker", "left_anti")
+
+
+# Reference SQL (DuckDB) of the listing jobs.
+SYMBOL_UNIVERSE_SQL = "SELECT DISTINCT symbol AS ticker FROM symbol_listing WHERE symbol IS NOT NULL"
+
+FIRST_SYMBOLS_SQL = (
+    f"SELECT CAST(row_number() OVER (ORDER BY ticker) AS INT) AS rank, ticker "
+    f"FROM ({SYMBOL_UNIVERSE_SQL}) ORDER BY ticker LIMIT 10"
+)
+
+
+def _consolidated_sql() -> str:
+    from barcast.sources.quotes import QUOTE_BARS_SQL
+
+    return (
+        f"SELECT date, ticker, open, high, low, close, volume FROM ({QUOTE_BARS_SQL}) "
+        f"WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' "
+        f"AND ticker IN ({SYMBOL_UNIVERSE_SQL})"
+    )
+
+
+CONSOLIDATE_HISTORIES_SQL = _consolidated_sql()
+
+INGEST_REPORT_SQL = (
+    f"SELECT u.ticker, CASE WHEN count(h.ticker) > 0 THEN 'loaded' ELSE 'missing' END AS status, "
+    f"count(h.ticker) AS n_rows FROM ({SYMBOL_UNIVERSE_SQL}) u "
+    f"LEFT JOIN ({CONSOLIDATE_HISTORIES_SQL}) h ON u.ticker = h.ticker GROUP BY u.ticker"
+)

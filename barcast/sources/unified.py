@@ -32,3 +32,20 @@ def unified_bars(sources: dict[str, DataFrame]) -> DataFrame:
     return stacked.select(
         "source", *[F.col(c).cast(types.get(c, "double")).alias(c) for c in UNIFIED_COLUMNS]
     )
+
+
+def _unified_sql() -> str:
+    from barcast.sources.close_file import CLOSE_HISTORY_BARS_SQL
+    from barcast.sources.exchange import TYPED_BARS_SQL
+    from barcast.sources.quotes import QUOTE_BARS_SQL
+
+    cols = ", ".join(UNIFIED_COLUMNS)
+    return (
+        f"SELECT 'exchange' AS source, {cols} FROM ({TYPED_BARS_SQL}) UNION ALL "
+        f"SELECT 'close_file' AS source, {cols} FROM ({CLOSE_HISTORY_BARS_SQL}) UNION ALL "
+        f"SELECT 'quote' AS source, {cols} FROM ({QUOTE_BARS_SQL})"
+    )
+
+
+# Reference SQL (DuckDB) of unified_bars over the three sources.
+UNIFIED_BARS_SQL = _unified_sql()
