@@ -1,9 +1,10 @@
 """Date parsing for the exchange and close-only files.
 
-Both parsers validate the text with a regular expression, rebuild it as
-``yyyy-MM-dd`` and let ``try_to_date`` reject impossible calendar dates
-(31-02-2024 gives null), so the whole parse stays inside whole-stage
-codegen.
+Both parsers are short chains of built-ins: trim, rewrite the text into
+one canonical shape with ``regexp_replace``, then let strict
+``try_to_date`` patterns accept it or give null (31-02-2024 is rejected).
+Each step is evaluated once per row, which keeps the expression small
+enough for whole-stage codegen and cheap to repeat in pushed-down filters.
 """
 
 from __future__ import annotations
@@ -21,67 +22,44 @@ MONTH_ABBREVIATIONS = [
     "jul", "aug", "sep", "oct", "nov", "dec",
 ]
 
-# Day, month (digits or a name), year, separated by '-', '/', '.' or a space.
-DAY_FIRST_PATTERN = r"^(\d{1,2})[-/. ](\d{1,2}|[A-Za-z]+)[-/. ](\d{4}|\d{2})$"
-# Eight digits written as ddmmyyyy.
-COMPACT_DAY_FIRST_PATTERN = r"^(\d{2})(\d{2})(\d{4})$"
-# Year, month, day separated by '-' or '/'.
-YEAR_FIRST_PATTERN = r"^(\d{4})[-/](\d{1,2})[-/](\d{1,2})$"
-
-# Two-digit years from this value up belong to the 1900s, the rest to the 2000s.
-TWO_DIGIT_YEAR_PIVOT = 69
-
-
-def _build_date(year: Column, month: Column, day: Column) -> Column:
-    text = F.format_string("%04d-%02d-%02d", year, month, day)
-    ok = year.isNotNull() & month.isNotNull() & day.isNotNull() & (month > 0)
-    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def _month_number(text: Column) -> Column:
-    names = F.array(*[F.lit(m) for m in MONTH_NAMES + MONTH_ABBREVIATIONS])
-    pos = F.array_position(names, F.lower(text))
-    by_name = F.when(pos > 0, ((pos - 1) % 12) + 1)
-    return F.when(text.rlike(r"^\d+$"), text.cast("int")).otherwise(by_name.cast("int"))
+# Day and month (digits or a name) with their separators, before a year.
+_DAY_MONTH = r"(?<head>\d{1,2}[-/. ](?:\d{1,2}|[A-Za-z]+)[-/. ])"
+# A two-digit year 69-99 (19xx) or 00-68 (20xx).
+_LATE_CENTURY_YEAR = _DAY_MONTH + r"(?<yy>69|[7-9]\d)$"
+_EARLY_CENTURY_YEAR = _DAY_MONTH + r"(?<yy>6[0-8]|[0-5]\d)$"
+# Day-first shapes after separators become '-', each with the strict
+# pattern that reads it.  The shape is tested first so ``try_to_date`` only
+# fails (an internal exception, which is slow) on impossible dates.
+DAY_FIRST_SHAPES = [
+    (r"^\d{1,2}-[A-Za-z]{3}-\d{4}$", "d-MMM-yyyy"),
+    (r"^\d{1,2}-\d{1,2}-\d{4}$", "d-M-yyyy"),
+    (r"^\d{1,2}-[A-Za-z]{4,9}-\d{4}$", "d-MMMM-yyyy"),
+    (r"^\d{8}$", "ddMMyyyy"),
+]
 
 
 def parse_day_first(col: Column | str) -> Column:
     """Day-month-year text to a date; anything unreadable gives null.
 
     Accepts ``05-Jan-2024``, ``05-01-2024``, ``5/1/2024``, `` 05-JAN-2024``,
-    ``05012024``, ``05-Jan-24`` and ``05-January-2024``.  Two-digit years
-    69-99 are 19xx and 00-68 are 20xx.
+    ``05012024``, ``05-Jan-24`` and ``05-January-2024``; separators may be
+    '-', '/', '.' or a space.  Month names match in any case.  Two-digit
+    years 69-99 are 19xx and 00-68 are 20xx.
     """
     c = F.col(col) if isinstance(col, str) else col
     t = F.trim(c)
-    is_dmy = t.rlike(DAY_FIRST_PATTERN)
-    is_compact = t.rlike(COMPACT_DAY_FIRST_PATTERN)
-
-    def part(i: int) -> Column:
-        return (
-            F.when(is_dmy, F.regexp_extract(t, DAY_FIRST_PATTERN, i))
-            .when(is_compact, F.regexp_extract(t, COMPACT_DAY_FIRST_PATTERN, i))
-        )
-
-    day = part(1).cast("int")
-    month = _month_number(part(2))
-    year_text = part(3)
-    short = year_text.cast("int")
-    year = (
-        F.when(F.length(year_text) == 2,
-               short + F.when(short >= TWO_DIGIT_YEAR_PIVOT, 1900).otherwise(2000))
-        .otherwise(short)
-    )
-    return _build_date(year, month, day)
+    t = F.regexp_replace(t, "^" + _LATE_CENTURY_YEAR, "${head}19${yy}")
+    t = F.regexp_replace(t, "^" + _EARLY_CENTURY_YEAR, "${head}20${yy}")
+    unified = F.regexp_replace(t, r"[/. ]", "-")
+    out = None
+    for shape, fmt in DAY_FIRST_SHAPES:
+        branch = (F.when if out is None else out.when)(unified.rlike(shape), F.try_to_date(unified, fmt))
+        out = branch
+    return out
 
 
 def parse_year_first(col: Column | str) -> Column:
     """Year-month-day text (``2024-01-05``, ``2024/1/5``) to a date, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    t = F.trim(c)
-    ok = t.rlike(YEAR_FIRST_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.when(ok, F.regexp_extract(t, YEAR_FIRST_PATTERN, i)).cast("int")
-
-    return _build_date(part(1), part(2), part(3))
+    t = F.regexp_replace(F.trim(c), "/", "-")
+    return F.when(t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_date(t, "yyyy-M-d"))

@@ -151,6 +151,6 @@ def forecast_additive(series: DataFrame, horizon: int = 30, level: float = 0.8,
         out.insert(0, "ticker", pdf["ticker"].iloc[0])
         return out[schema.fieldNames()]
 
-    n = partitions or max(series.sparkSession.sparkContext.defaultParallelism * 2, 1)
+    n = partitions or max(series.sparkSession.sparkContext.defaultParallelism * 4, 1)
     rows = series.where(F.col("date").isNotNull() & F.col("price").isNotNull()).select("ticker", "date", "price")
     return rows.repartition(n, "ticker").groupBy("ticker").applyInPandas(run, schema)

@@ -138,7 +138,7 @@ def fit_arima(
         row = _model_row(key_values, y, list(pdf["date"]), n_synth, period, fit, status, error)
         return pd.DataFrame([row], columns=schema.fieldNames())
 
-    n = partitions or max(series.sparkSession.sparkContext.defaultParallelism * 2, 1)
+    n = partitions or max(series.sparkSession.sparkContext.defaultParallelism * 4, 1)
     return series.select(*cols).repartition(n, *keys).groupBy(*keys).applyInPandas(fit_group, schema)
 
 
@@ -226,5 +226,5 @@ def choose_differencing(series: DataFrame, period: int = 7, keys: Iterable[str]
                    kpss_stat=kpss, d=d)
         return pd.DataFrame([row], columns=schema.fieldNames())
 
-    n = max(series.sparkSession.sparkContext.defaultParallelism * 2, 1)
+    n = max(series.sparkSession.sparkContext.defaultParallelism * 4, 1)
     return series.select(*keys, "t", "price").repartition(n, *keys).groupBy(*keys).applyInPandas(decide, schema)

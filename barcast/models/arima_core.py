@@ -246,16 +246,30 @@ def min_root_modulus(coefs: np.ndarray, sign: float) -> float:
 # ---------------------------------------------------------------- estimation
 
 
-def _causal_inverse_filter(x: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """``e`` with ``ma(B) e = x`` and zero pre-sample values (invertible ``ma``).
+_MA_SPECTRUM_CACHE: dict[tuple[bytes, int], np.ndarray] = {}
+
+
+def _fft_size(n: int) -> int:
+    """Transform length leaving at least ``n + 1024`` samples of padding, so
+    the impulse response of an invertible ``1 / ma(B)`` (roots of modulus
+    at least 1.01) has decayed below 1e-4 before it could wrap around."""
+    return 1 << int(math.ceil(math.log2(2 * n + 1024)))
 
-    Computed in the frequency domain with enough padding that the decaying
-    impulse response of ``1 / ma(B)`` does not wrap around.
-    """
+
+def _causal_inverse_filter(x: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """``e`` with ``ma(B) e = x`` and zero pre-sample values (invertible ``ma``),
+    computed in the frequency domain."""
     n = len(x)
-    size = 1 << int(math.ceil(math.log2(max(4 * n, 256))))
+    size = _fft_size(n)
+    key = (ma.tobytes(), size)
+    spectrum = _MA_SPECTRUM_CACHE.get(key)
+    if spectrum is None:
+        if len(_MA_SPECTRUM_CACHE) > 64:
+            _MA_SPECTRUM_CACHE.clear()
+        spectrum = np.fft.rfft(ma, size)
+        _MA_SPECTRUM_CACHE[key] = spectrum
     with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        out = np.fft.irfft(np.fft.rfft(x, size) / np.fft.rfft(ma, size), size)
+        out = np.fft.irfft(np.fft.rfft(x, size) / spectrum, size)
     return out[:n]
 
 
