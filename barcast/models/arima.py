@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
@@ -228,3 +228,48 @@ def choose_differencing(series: DataFrame, period: int = 7, keys: Iterable[str]
 
     n = max(series.sparkSession.sparkContext.defaultParallelism * 4, 1)
     return series.select(*keys, "t", "price").repartition(n, *keys).groupBy(*keys).applyInPandas(decide, schema)
+
+
+def training_accuracy(models: DataFrame, keys: Iterable[str] = ("ticker",)) -> DataFrame:
+    """In-sample error measures of fitted models, from their stored series
+    and residuals: ME, RMSE, MAE, MPE, MAPE, MASE (scaled by the mean
+    absolute seasonal naive error at lag ``period``) and lag-1 residual
+    autocorrelation.
+
+    The one-step error of ``y`` equals the model residual, and residual
+    ``i`` belongs to the value ``len(y) - len(residuals) + i`` of ``y``.
+    Computed with ``posexplode`` and aggregates, so it stays in the JVM.
+    """
+    keys = list(keys)
+    ok = models.where((F.col("status") == "ok") & (F.size("residuals") > 0)).select(
+        *keys, "y", "residuals", "period"
+    )
+    offset = F.size("y") - F.size("residuals")
+    errors = ok.select(*keys, "y", F.posexplode("residuals").alias("i", "e"), offset.alias("_k"))
+    y_at = F.element_at(F.col("y"), F.col("_k") + F.col("i") + 1)
+    e = F.col("e")
+    ratio = F.when(y_at != 0, F.lit(100.0) * e / y_at)
+    stats = errors.select(*keys, "i", "e", ratio.alias("_ratio")).groupBy(*keys).agg(
+        F.avg("e").alias("me"),
+        F.sqrt(F.avg(e * e)).alias("rmse"),
+        F.avg(F.abs(e)).alias("mae"),
+        F.avg("_ratio").alias("mpe"),
+        F.avg(F.abs("_ratio")).alias("mape"),
+    )
+    centred = errors.join(stats.select(*keys, "me"), keys).select(
+        *keys, "i", (F.col("e") - F.col("me")).alias("c")
+    )
+    w = Window.partitionBy(*keys).orderBy("i")
+    acf = centred.withColumn("_cp", F.lag("c").over(w)).groupBy(*keys).agg(
+        (F.sum(F.col("c") * F.col("_cp")) / F.sum(F.col("c") * F.col("c"))).alias("acf1")
+    )
+    lagged = ok.select(*keys, "y", "period", F.posexplode("y").alias("j", "v"))
+    back = F.col("j") + 1 - F.col("period")
+    scale = lagged.where(back >= 1).groupBy(*keys).agg(
+        F.avg(F.abs(F.col("v") - F.element_at(F.col("y"), back))).alias("_scale")
+    )
+    return (
+        stats.join(scale, keys, "left").join(acf, keys, "left")
+        .select(*keys, "me", "rmse", "mae", "mpe", "mape",
+                F.when(F.col("_scale") > 0, F.col("mae") / F.col("_scale")).alias("mase"), "acf1")
+    )

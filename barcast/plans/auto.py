@@ -69,3 +69,14 @@ def forecast_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     from barcast.operators.history import close_series, dated
 
     return additive(close_series(dated(load_bars(spark, data_dir))), HORIZON, 0.8)
+
+
+def model_summary_auto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order, coefficients with standard errors, variance and information
+    criteria of the automatic model, one row per ticker and term."""
+    return arima.model_summary(predict.fit_prices(load_bars(spark, data_dir), PERIOD, pad=False))
+
+
+def training_accuracy_auto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample error measures of the automatic model per ticker."""
+    return arima.training_accuracy(predict.fit_prices(load_bars(spark, data_dir), PERIOD, pad=False))

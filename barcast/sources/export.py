@@ -36,14 +36,18 @@ def write_bars_by_year(bars: DataFrame, path: str, fmt: str = "parquet") -> Data
     """
     cols = bar_columns(bars)
     with_year = bars.select(*cols, F.year("date").cast("int").alias("year"))
-    (
+    writer = (
         with_year.repartitionByRange("year", "ticker", "date")
         .sortWithinPartitions("year", "ticker", "date")
         .write.mode("errorifexists")
         .partitionBy("year")
         .format(fmt)
-        .save(path)
     )
+    if fmt == "csv":
+        # Keep padded ticker text exactly as it is (the CSV writer trims by default).
+        writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
+    writer.save(path)
     spark: SparkSession = bars.sparkSession
     reader = spark.read.format(fmt)
     if fmt == "csv":
