@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.operators.history import dated, require_history
+from barcast.operators.history import dated
 from barcast.schema import order_columns, row_order
 
 
@@ -26,7 +26,12 @@ def model_series(
 ) -> DataFrame:
     """``(keys..., t, date, price, prev)`` for keys with enough dated rows."""
     keys = list(keys)
-    rows = require_history(bars, min_rows, keys) if min_rows > 0 else dated(bars)
+    rows = dated(bars)
+    if min_rows > 0:
+        # The count shares the shuffle and sort of the indexing window below,
+        # so the rows are read and exchanged once.
+        counted = rows.withColumn("_n_dated", F.count("*").over(Window.partitionBy(*keys)))
+        rows = counted.where(F.col("_n_dated") >= min_rows).drop("_n_dated")
     return index_closes(rows, keys, column)
 
 
