@@ -74,12 +74,6 @@ def window_drift_stats(
     return stats.where((F.col("_rows") >= min_window) & (F.col("_n") >= 3)).drop("_rows", "_n")
 
 
-def row_order_cols() -> list[Column]:
-    from barcast.schema import ROW_ORDER_COLUMNS
-
-    return [F.col(c) for c in ROW_ORDER_COLUMNS]
-
-
 def drift_scores(stats: DataFrame, horizon: int | Column = 30, keys: Iterable[str] = ("ticker",)) -> DataFrame:
     """Predicted price at step ``horizon`` and the predicted return."""
     keys = list(keys)
@@ -197,25 +191,32 @@ def monthly_screen_backtest_drift(
     )
     stats = stats.join(first_in_band, "ticker", "inner").where(F.col("_first") <= F.col("as_of"))
     picks = top_by_return_per(drift_scores(stats, horizon, keys=["as_of", "ticker"]), ["as_of"], k)
-    later = rows.where(F.col("close").isNotNull()).select("ticker", "date", *row_order_cols_named())
-    realized = (
-        picks.select("as_of", "ticker")
-        .join(later, "ticker", "inner")
-        .where(F.col("date") <= F.date_add(F.col("as_of"), realized_days))
-        .groupBy("as_of", "ticker")
-        .agg(F.max_by("close", F.struct(*row_order_cols())).alias("realized_close"))
-    )
-    out = picks.join(realized, ["as_of", "ticker"], "left")
+    out = picks.join(realized_closes(rows, ends, realized_days), ["as_of", "ticker"], "left")
     return out.select(
         "as_of", "rank", "ticker", "current_price", "predicted_return", "realized_close",
         pct_change("realized_close", "current_price").alias("realized_return"),
     )
 
 
-def row_order_cols_named() -> list[str]:
-    from barcast.schema import ROW_ORDER_COLUMNS
+def realized_closes(rows: DataFrame, ends: Column, days: int) -> DataFrame:
+    """``(as_of, ticker, realized_close)``: the close of the ticker's last row
+    with a close dated on or before ``as_of + days``, for every as-of day.
 
-    return [c for c in ROW_ORDER_COLUMNS if c != "date"]
+    A close is the answer for exactly the as-of days ``a`` with
+    ``date <= a + days < date of the next close``, so one explode over those
+    days gives every answer without joining picks back to the history.
+    """
+    with_close = rows.where(F.col("close").isNotNull())
+    w = Window.partitionBy("ticker").orderBy(*row_order(columns=order_columns(with_close)))
+    nxt = F.lead("date").over(w)
+    marked = with_close.select("ticker", "date", "close", nxt.alias("_next"))
+    shift = F.lit(days)
+    valid = F.filter(
+        ends,
+        lambda a: (F.date_add(a, shift) >= F.col("date"))
+        & (F.col("_next").isNull() | (F.date_add(a, shift) < F.col("_next"))),
+    )
+    return marked.select("ticker", F.explode(valid).alias("as_of"), F.col("close").alias("realized_close"))
 
 
 def _score_cte() -> str:
@@ -255,3 +256,35 @@ SCREEN_SUMMARY_DRIFT_SQL = (
     + " SELECT count(*) AS n_tickers, avg(predicted_return) AS mean_return, max(predicted_return) AS best_return, "
     "arg_min(ticker, rank) AS best_ticker FROM screen"
 )
+
+
+def _backtest_sql() -> str:
+    from barcast.schema import ROW_ORDER_DESC_SQL
+    from barcast.sources.exchange import BARS_CTE
+
+    return (
+        BARS_CTE
+        + ", ends AS (SELECT CAST(last_day(m) AS DATE) AS as_of FROM "
+        "(SELECT unnest(generate_series(DATE '2020-03-01', DATE '2024-11-01', INTERVAL 1 MONTH)) AS m)), "
+        f"ranked AS (SELECT e.as_of, b.*, row_number() OVER (PARTITION BY e.as_of, b.ticker ORDER BY {ROW_ORDER_DESC_SQL}) AS pos "
+        "FROM ends e JOIN bars b ON b.date <= e.as_of), "
+        "win AS (SELECT * FROM ranked WHERE pos <= 60), "
+        "cand AS (SELECT DISTINCT e.as_of, b.ticker FROM ends e JOIN bars b ON b.date <= e.as_of AND b.close BETWEEN 0 AND 5000), "
+        "ws AS (SELECT as_of, ticker, count(*) AS nrows, count(close) AS n FROM win GROUP BY as_of, ticker), "
+        "wd AS (SELECT as_of, ticker, pos, close, close - lag(close) OVER (PARTITION BY as_of, ticker ORDER BY pos DESC) AS d "
+        "FROM win WHERE close IS NOT NULL), "
+        "wf AS (SELECT as_of, ticker, arg_min(close, pos) AS current_price, avg(d) AS drift FROM wd GROUP BY as_of, ticker), "
+        "sc AS (SELECT as_of, ticker, current_price, (30 * drift) / nullif(current_price, 0) * 100 AS predicted_return "
+        "FROM ws JOIN wf USING (as_of, ticker) JOIN cand USING (as_of, ticker) WHERE nrows >= 31 AND n >= 3), "
+        "top AS (SELECT *, CAST(row_number() OVER (PARTITION BY as_of ORDER BY predicted_return DESC NULLS LAST, ticker) AS INT) AS rank "
+        "FROM sc QUALIFY rank <= 10), "
+        "rc AS (SELECT t.*, (SELECT b.close FROM bars b WHERE b.ticker = t.ticker AND b.close IS NOT NULL "
+        f"AND b.date <= t.as_of + 30 ORDER BY {ROW_ORDER_DESC_SQL} LIMIT 1) AS realized_close FROM top t) "
+        "SELECT as_of, rank, ticker, current_price, predicted_return, realized_close, "
+        "(realized_close - current_price) / nullif(current_price, 0) * 100 AS realized_return FROM rc"
+    )
+
+
+# Reference SQL (DuckDB) of the month-end backtest, screening each month
+# end from scratch.
+MONTHLY_SCREEN_BACKTEST_DRIFT_SQL = _backtest_sql()
