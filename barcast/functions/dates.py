@@ -63,3 +63,13 @@ def parse_year_first(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     t = F.regexp_replace(F.trim(c), "/", "-")
     return F.when(t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_date(t, "yyyy-M-d"))
+
+
+def calendar_days(anchor: Column | str, first: int | Column, last: int | Column) -> Column:
+    """Array of consecutive calendar dates ``anchor + first .. anchor + last``
+    (1..h for a forecast, -k..0 for padding); empty when ``last < first``."""
+    a = F.col(anchor) if isinstance(anchor, str) else anchor
+    lo = first if isinstance(first, Column) else F.lit(int(first))
+    hi = last if isinstance(last, Column) else F.lit(int(last))
+    offsets = F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+    return F.transform(offsets, lambda k: F.date_add(a, k))

@@ -65,6 +65,23 @@ def slice_history(
     return out
 
 
+def sort_history(bars: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Bars hash-partitioned by ticker and sorted within each partition in
+    row order (date, invented-after-real, series, values), ready for
+    per-ticker scans or a sorted write; no global sort is needed."""
+    parts = [partitions] if partitions else []
+    return bars.repartition(*parts, "ticker").sortWithinPartitions(
+        F.col("ticker").asc(), *row_order(columns=order_columns(bars))
+    )
+
+
+def project_ohlcv(history: DataFrame, ticker: str | None = None) -> DataFrame:
+    """A single-symbol history tagged with its symbol (when given), narrowed
+    to ``date, ticker, open, high, low, close, volume``."""
+    out = history if ticker is None else history.withColumn("ticker", F.lit(ticker))
+    return out.select("date", "ticker", "open", "high", "low", "close", "volume")
+
+
 def filter_price_band(bars: DataFrame, low: float = 0.0, high: float = 5000.0) -> DataFrame:
     """Rows whose close lies in ``[low, high]``; a null close fails."""
     return bars.where(F.col("close").between(F.lit(low), F.lit(high)))

@@ -209,3 +209,25 @@ def test_empty_input_keeps_schema(spark):
     for df in [stats.price_stats(empty), stats.daily_change(empty), drift.predict_prices_drift(empty),
                screen.screen_top_stocks_drift(empty), history.latest_bar(empty)]:
         assert df.count() == 0 and len(df.columns) > 1
+
+
+def test_sort_history_and_projection(spark):
+    rows = daily("BBB", [3.0, 1.0, 2.0]) + daily("AAA", [5.0, 4.0])
+    out = history.sort_history(bars_df(spark, list(reversed(rows))), 2)
+    parts = out.rdd.glom().map(lambda p: [(r.ticker, r.date) for r in p]).collect()
+    for part in parts:
+        assert part == sorted(part)
+    proj = history.project_ohlcv(bars_df(spark, daily("X", [1.0])).drop("ticker"), "ABC")
+    assert proj.columns == ["date", "ticker", "open", "high", "low", "close", "volume"]
+    assert proj.collect()[0].ticker == "ABC"
+
+
+def test_calendar_days(spark):
+    from barcast.functions.dates import calendar_days
+
+    row = spark.createDataFrame([(dt.date(2024, 1, 30),)], "d date").select(
+        calendar_days("d", -2, 0).alias("back"), calendar_days("d", 1, 3).alias("ahead"),
+        calendar_days("d", 1, 0).alias("none"),
+    ).collect()[0]
+    assert row.back == [dt.date(2024, 1, 28), dt.date(2024, 1, 29), dt.date(2024, 1, 30)]
+    assert row.ahead == [dt.date(2024, 1, 31), dt.date(2024, 2, 1), dt.date(2024, 2, 2)] and row.none == []
