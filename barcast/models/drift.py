@@ -45,6 +45,49 @@ def drift_fit(series: DataFrame, keys: Iterable[str] = ("ticker",)) -> DataFrame
     )
 
 
+def drift_stats(bars: DataFrame, min_rows: int = 30, keys: Iterable[str] = ("ticker",)) -> DataFrame:
+    """The drift fit of :func:`drift_fit`, computed without expanding copies.
+
+    Exact copies of a row are first collapsed to one row with a count (a
+    ``groupBy`` over every column, combined map-side), so a file re-sent
+    many times never reaches the per-ticker window as many rows.  Copies
+    are adjacent in row order, so each extra copy adds one zero difference:
+    the window only needs the previous distinct close, and the sums follow.
+    """
+    from pyspark.sql import Window
+
+    from barcast.operators.history import dated
+    from barcast.schema import order_columns, row_order
+
+    keys = list(keys)
+    rows = dated(bars)
+    cols = [c for c in rows.columns if c not in keys]
+    copies = rows.groupBy(*keys, *cols).agg(F.count("*").alias("_c"))
+    if min_rows > 0:
+        copies = copies.withColumn("_n_dated", F.sum("_c").over(Window.partitionBy(*keys)))
+        copies = copies.where(F.col("_n_dated") >= min_rows)
+    kept = copies.where(F.col("close").isNotNull())
+    order = order_columns(kept)
+    w = Window.partitionBy(*keys).orderBy(*row_order(columns=order))
+    step = F.col("close") - F.lag("close").over(w)
+    sums = kept.withColumn("_d", step).groupBy(*keys).agg(
+        F.sum("_c").cast("int").alias("n"),
+        F.max_by("close", F.struct(*[F.col(c) for c in order])).alias("last_price"),
+        F.max("date").alias("last_date"),
+        F.sum("_d").alias("_sum_d"),
+        F.sum(F.col("_d") * F.col("_d")).alias("_sum_d2"),
+    )
+    m = (F.col("n") - 1).cast("double")
+    drift = F.when(m > 0, F.coalesce(F.col("_sum_d"), F.lit(0.0)) / m)
+    ss = F.coalesce(F.col("_sum_d2"), F.lit(0.0)) - m * F.col("drift") * F.col("drift")
+    return sums.withColumn("drift", drift).select(
+        *keys, "n", "last_price", "last_date", "drift",
+        F.when(m > 1, F.sqrt(F.greatest(ss, F.lit(0.0)) / (m - 1))).alias("sd"),
+        F.col("n").cast("long").alias("_m_plus_1"),
+        F.when(m > 0, F.greatest(ss, F.lit(0.0)) / m).alias("var_pop"),
+    ).withColumn("m", (F.col("_m_plus_1") - 1)).drop("_m_plus_1")
+
+
 def forecast_steps(
     fit: DataFrame,
     horizon: int | Column,
@@ -96,7 +139,7 @@ def predict_prices_drift(
     if isinstance(horizon, int) and horizon < 1:
         raise ValueError("horizon must be at least 1")
     keys = list(keys)
-    return drift_forecast(drift_fit(model_series(bars, min_rows, keys), keys), horizon, keys)
+    return drift_forecast(drift_stats(bars, min_rows, keys), horizon, keys)
 
 
 def fit_arima_drift(bars: DataFrame, min_rows: int = 30) -> DataFrame:
@@ -107,8 +150,7 @@ def fit_arima_drift(bars: DataFrame, min_rows: int = 30) -> DataFrame:
     likelihood variance ``v = sum((d - drift)^2) / m``; a constant series
     (``v = 0``) has no likelihood or information criteria.
     """
-    series = model_series(bars, min_rows)
-    fit = drift_fit(series)
+    fit = drift_stats(bars, min_rows)
     tickers = eligible_keys(bars, min_rows)
     fit = tickers.join(fit, "ticker", "left")
     n = F.coalesce(F.col("n"), F.lit(0))

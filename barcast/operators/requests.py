@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.numbers import pct_change
-from barcast.models.drift import drift_fit, drift_forecast
-from barcast.models.series import model_series
+from barcast.models.drift import drift_forecast, drift_stats
 from barcast.models.summaries import forecast_summary
 from barcast.operators.screen import (
     drift_scores,
@@ -106,7 +105,7 @@ def _request_fits(validated: DataFrame, bars: DataFrame, kind: str) -> DataFrame
     reqs = valid_requests(validated, kind)
     rows = request_bars(reqs, bars)
     keys = ["request_id", "ticker"]
-    fit = drift_fit(model_series(rows, 30, keys), keys)
+    fit = drift_stats(rows.drop("start", "end", "horizon", "amount"), 30, keys)
     return fit.join(reqs.select("request_id", "horizon", "amount"), "request_id", "inner")
 
 
