@@ -102,11 +102,11 @@ def describe_requests(validated: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def _request_fits(validated: DataFrame, bars: DataFrame, kind: str) -> DataFrame:
-    reqs = valid_requests(validated, kind)
-    rows = request_bars(reqs, bars)
-    keys = ["request_id", "ticker"]
-    fit = drift_stats(rows.drop("start", "end", "horizon", "amount"), 30, keys)
-    return fit.join(reqs.select("request_id", "horizon", "amount"), "request_id", "inner")
+    """Drift fit per request; horizon and amount are constant per request, so
+    they ride along as grouping keys instead of being joined back."""
+    rows = request_bars(valid_requests(validated, kind), bars)
+    keys = ["request_id", "ticker", "horizon", "amount"]
+    return drift_stats(rows.drop("start", "end"), 30, keys)
 
 
 def forecast_requests_drift(validated: DataFrame, bars: DataFrame) -> DataFrame:
