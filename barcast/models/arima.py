@@ -82,9 +82,15 @@ def fit_series(
     order: tuple[int, int, int] | None = None,
     seasonal_order: tuple[int, int, int] = (0, 0, 0),
     constant: bool | None = None,
+    method: str | None = None,
 ) -> tuple[core.Fit | None, str, str | None]:
     """Fit one series: automatic search, or the given order when ``order``
-    is set.  Returns ``(fit, status, error)``."""
+    is set.  ``method`` is 'css' (conditional sum of squares) or 'css-ml'
+    (then an exact maximum-likelihood refit, kept only when it succeeds);
+    by default a given order is refitted and an automatic search is not,
+    as the exact likelihood of long seasonal models is costly.
+    Returns ``(fit, status, error)``."""
+    exact = (method or ("css" if order is None else "css-ml")) == "css-ml"
     try:
         if len(y) < 3:
             return None, "insufficient_data", "fewer than three values"
@@ -92,6 +98,8 @@ def fit_series(
             fit = core.auto_arima(y, period)
             if fit is None:
                 return None, "insufficient_data", "too few values for any candidate order"
+            if exact and fit.sigma2 > 0:
+                fit = core.refit_exact(y, fit)
             return fit, "ok", None
         p, d, q = order
         sp, sd, sq = seasonal_order
@@ -103,6 +111,8 @@ def fit_series(
         fit = core.fit_css(y, spec)
         if fit is None:
             return None, "fit_failed", "estimate rejected (root inside 1.01 or no variance)"
+        if exact:
+            fit = core.refit_exact(y, fit)
         return fit, "ok", None
     except (ValueError, FloatingPointError, np.linalg.LinAlgError, ZeroDivisionError) as exc:
         return None, "fit_failed", f"{type(exc).__name__}: {exc}"[:300]
@@ -116,9 +126,11 @@ def fit_arima(
     constant: bool | None = None,
     keys: Iterable[str] = ("ticker",),
     partitions: int | None = None,
+    method: str | None = None,
 ) -> DataFrame:
     """Select (or, with ``order``, just estimate) and fit a seasonal ARIMA
     per key of ``series`` (``keys..., t, date, price[, is_synthetic]``).
+    ``method`` is as in :func:`fit_series`.
 
     ``status`` is 'ok', 'insufficient_data' (too few values for the order)
     or 'fit_failed'.  ``residuals`` are the CSS residuals of the last
@@ -134,7 +146,7 @@ def fit_arima(
         y = pdf["price"].to_numpy(dtype=float)
         key_values = {k: pdf[k].iloc[0] for k in keys}
         n_synth = int(pdf["is_synthetic"].fillna(False).sum()) if has_synth else 0
-        fit, status, error = fit_series(y, period, order, seasonal_order, constant)
+        fit, status, error = fit_series(y, period, order, seasonal_order, constant, method)
         row = _model_row(key_values, y, list(pdf["date"]), n_synth, period, fit, status, error)
         return pd.DataFrame([row], columns=schema.fieldNames())
 

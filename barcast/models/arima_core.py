@@ -14,7 +14,9 @@ of Hyndman and Khandakar (2008):
 * estimation by conditional sum of squares (CSS).  AR and MA factors are
   parametrised through partial autocorrelations, so every candidate is
   stationary and invertible; fits with a root of modulus under 1.01 are
-  rejected.
+  rejected;
+* optionally a refit by exact maximum likelihood (Kalman filter from the
+  stationary state covariance, Gardner et al., 1980) started from CSS.
 
 The model of the differenced series ``w`` is
 ``ar(B) sar(B^m) (w_t - mu) = ma(B) sma(B^m) e_t``, where ``mu`` is a mean
@@ -393,6 +395,124 @@ def fit_css(y: np.ndarray, spec: Spec) -> Fit | None:
     return fit
 
 
+# Largest state dimension for which the exact likelihood is evaluated; longer
+# seasonal polynomials (such as period 365) keep the CSS estimates.
+MAX_STATE_DIM = 40
+
+
+def _innovations(z: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+    """One-step innovations ``v`` and their variances ``f`` (unit noise
+    variance) of the stationary ARMA ``ar(B) z = ma(B) e`` by the Kalman
+    filter, started from the stationary state covariance.  The covariance
+    recursion stops once it has converged; the steady-state filter runs on."""
+    phi = -ar[1:]
+    theta = ma[1:]
+    r = max(len(phi), len(theta) + 1, 1)
+    if r > MAX_STATE_DIM:
+        return None
+    t_mat = np.zeros((r, r))
+    t_mat[: len(phi), 0] = phi
+    t_mat[:-1, 1:] = np.eye(r - 1)
+    rvec = np.zeros(r)
+    rvec[0] = 1.0
+    rvec[1: 1 + len(theta)] = theta
+    q = np.outer(rvec, rvec)
+    try:
+        kron = np.eye(r * r) - np.kron(t_mat, t_mat)
+        p_mat = np.linalg.solve(kron, q.reshape(-1)).reshape(r, r)
+    except np.linalg.LinAlgError:
+        return None
+    n = len(z)
+    v = np.empty(n)
+    f = np.empty(n)
+    a = np.zeros(r)
+    steady = False
+    gain = None
+    for t in range(n):
+        if not steady:
+            ft = p_mat[0, 0]
+            if not ft > 0:
+                return None
+            k = t_mat @ p_mat[:, 0] / ft
+            new_p = t_mat @ p_mat @ t_mat.T + q - ft * np.outer(k, k)
+            if abs(ft - 1.0) < 1e-10 and np.max(np.abs(new_p - p_mat)) < 1e-10:
+                steady, gain = True, k
+            p_mat = new_p
+        else:
+            ft, k = 1.0, gain
+        vt = z[t] - a[0]
+        v[t] = vt
+        f[t] = ft
+        a = t_mat @ a + k * vt
+    return v, f
+
+
+class _ExactProblem(_Problem):
+    """Exact Gaussian likelihood with the variance concentrated out, written
+    as a sum of squares: ``sum(v^2 / f) * exp(mean(log f))``."""
+
+    def __init__(self, w: np.ndarray, spec: Spec):
+        super().__init__(w, spec)
+        self.ncond = 0
+
+    def residuals(self, z: np.ndarray, natural: bool = False) -> np.ndarray:
+        phi, theta, sphi, stheta, mu = self.unpack(z, natural)
+        m = self.spec.period
+        out = _innovations(self.w - mu, ar_polynomial(phi, sphi, m), ma_polynomial(theta, stheta, m))
+        if out is None:
+            return np.full(len(self.w), 1e150)
+        v, f = out
+        scale = math.exp(0.5 * float(np.mean(np.log(f))))
+        return v / np.sqrt(f) * scale
+
+
+def refit_exact(y: np.ndarray, fit: Fit) -> Fit:
+    """Maximum-likelihood refit started from a CSS fit; the CSS fit is kept
+    when the exact likelihood cannot be evaluated or the refit is rejected."""
+    spec = fit.spec
+    if spec.n_coef == 0 and not spec.constant:
+        return fit
+    w = difference(y, spec.d, spec.sd, spec.period)
+    prob = _ExactProblem(w, spec)
+    if _innovations(w - fit.mu, ar_polynomial(fit.phi, fit.sphi, spec.period),
+                    ma_polynomial(fit.theta, fit.stheta, spec.period)) is None:
+        return fit
+    start = np.r_[
+        np.arctanh(np.clip(coef_to_pacf(fit.phi), -0.99, 0.99)),
+        np.arctanh(np.clip(coef_to_pacf(-fit.theta), -0.99, 0.99)),
+        np.arctanh(np.clip(coef_to_pacf(fit.sphi), -0.99, 0.99)),
+        np.arctanh(np.clip(coef_to_pacf(-fit.stheta), -0.99, 0.99)),
+        [fit.mu / prob.scale] if spec.constant else [],
+    ]
+    z = _least_squares(prob.residuals, start)
+    phi, theta, sphi, stheta, mu = prob.unpack(z, natural=False)
+    out = _innovations(w - mu, ar_polynomial(phi, sphi, spec.period), ma_polynomial(theta, stheta, spec.period))
+    if out is None:
+        return fit
+    if min_root_modulus(ar_polynomial(phi, sphi, spec.period)[1:], 1.0) < ROOT_MARGIN:
+        return fit
+    if min_root_modulus(ma_polynomial(theta, stheta, spec.period)[1:], 1.0) < ROOT_MARGIN:
+        return fit
+    v, f = out
+    n = len(w)
+    k = spec.n_coef
+    npar = k + 1
+    sigma2_ml = float(np.sum(v * v / f)) / n
+    if not sigma2_ml > 0 or n - npar - 1 <= 0:
+        return fit
+    loglik = -0.5 * (n * (math.log(2.0 * math.pi * sigma2_ml) + 1.0) + float(np.sum(np.log(f))))
+    sigma2 = sigma2_ml * n / max(n - k, 1)
+    aic = -2.0 * loglik + 2.0 * npar
+    aicc = aic + 2.0 * npar * (npar + 1.0) / (n - npar - 1.0)
+    bic = aic + npar * (math.log(n) - 2.0)
+    css = _Problem(w, spec)
+    natural = np.r_[phi, theta, sphi, stheta, [mu] if spec.constant else []]
+    resid = css.residuals(natural, natural=True)
+    refit = Fit(spec, phi, theta, sphi, stheta, mu, sigma2, loglik, aic, aicc, bic, resid)
+    refit.std_errors = _standard_errors(css, refit)
+    return refit
+
+
 def _standard_errors(prob: _Problem, fit: Fit) -> np.ndarray:
     natural = np.r_[fit.phi, fit.theta, fit.sphi, fit.stheta, [fit.mu] if fit.spec.constant else []]
     if len(natural) == 0:
@@ -498,6 +618,14 @@ def auto_arima(y: np.ndarray, period: int = 1) -> Fit | None:
     return seen[best]
 
 
+def auto_arima_exact(y: np.ndarray, period: int = 1) -> Fit | None:
+    """Stepwise search on CSS, then a maximum-likelihood refit of the winner."""
+    fit = auto_arima(y, period)
+    if fit is None or fit.sigma2 == 0.0:
+        return fit
+    return refit_exact(y, fit)
+
+
 # ---------------------------------------------------------------- forecasts
 
 

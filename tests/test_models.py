@@ -190,3 +190,28 @@ def test_training_accuracy_of_fixed_drift_matches_closed_form(spark):
         for col in ("me", "rmse", "mae", "mpe", "mape", "mase", "acf1"):
             a, b = getattr(got[t], col), getattr(r, col)
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-5, abs=1e-6), (t, col, a, b)
+
+
+def test_exact_likelihood_matches_dense_gaussian():
+    y = _ar1(60, 0.6, RNG)
+    fit = core.refit_exact(y, core.fit_css(y, core.Spec(1, 0, 0, 0, 0, 0, 1, True)))
+    phi, mu = float(fit.phi[0]), fit.mu
+    n = len(y)
+    lags = np.abs(np.subtract.outer(np.arange(n), np.arange(n)))
+    corr = phi ** lags / (1.0 - phi * phi)
+    z = y - mu
+    quad = float(z @ np.linalg.solve(corr, z))
+    sigma2 = quad / n
+    dense = -0.5 * (n * (np.log(2 * np.pi * sigma2) + 1.0) + np.linalg.slogdet(corr)[1])
+    assert fit.loglik == pytest.approx(dense, rel=1e-8)
+    assert abs(phi - 0.6) < 0.25
+
+
+def test_exact_refit_of_ma1_is_close():
+    hits = 0
+    for _ in range(6):
+        e = RNG.normal(size=401)
+        y = e[1:] + 0.5 * e[:-1] + 10.0
+        fit = core.refit_exact(y, core.fit_css(y, core.Spec(0, 0, 1, 0, 0, 0, 1, True)))
+        hits += abs(fit.theta[0] - 0.5) <= 0.1
+    assert hits >= 5
