@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.numbers import pct_change
-from barcast.models.drift import drift_forecast, drift_stats
+from barcast.models.drift import drift_forecast
+from barcast.operators.range_fits import range_drift_fits
 from barcast.models.summaries import forecast_summary
 from barcast.operators.screen import (
     drift_scores,
@@ -102,11 +103,12 @@ def describe_requests(validated: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def _request_fits(validated: DataFrame, bars: DataFrame, kind: str) -> DataFrame:
-    """Drift fit per request; horizon and amount are constant per request, so
-    they ride along as grouping keys instead of being joined back."""
-    rows = request_bars(valid_requests(validated, kind), bars)
-    keys = ["request_id", "ticker", "horizon", "amount"]
-    return drift_stats(rows.drop("start", "end"), 30, keys)
+    """Drift fit per request over its own range, from per-ticker running
+    totals (see :mod:`barcast.operators.range_fits`)."""
+    reqs = valid_requests(validated, kind).select(
+        "request_id", F.col("ticker_norm").alias("ticker"), "start", "end", "horizon", "amount"
+    )
+    return range_drift_fits(reqs, bars, 30, keys=["horizon", "amount"])
 
 
 def forecast_requests_drift(validated: DataFrame, bars: DataFrame) -> DataFrame:

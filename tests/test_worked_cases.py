@@ -231,3 +231,34 @@ def test_calendar_days(spark):
     ).collect()[0]
     assert row.back == [dt.date(2024, 1, 28), dt.date(2024, 1, 29), dt.date(2024, 1, 30)]
     assert row.ahead == [dt.date(2024, 1, 31), dt.date(2024, 2, 1), dt.date(2024, 2, 2)] and row.none == []
+
+
+def test_range_fits_match_direct_fits(spark):
+    from barcast.models.drift import drift_stats
+    from barcast.operators.range_fits import range_drift_fits
+    from barcast.operators.requests import request_bars
+
+    closes = [100.0 + ((i * 7) % 11) - (None if i % 9 == 0 else 0) if i % 9 else None for i in range(80)]
+    rows = daily("AAA", closes) + daily("AAA", [150.0, None, 151.0], start="2024-01-20")
+    rows += daily("BBB", [50.0 + 0.3 * i for i in range(45)], start="2024-01-10")
+    bars = bars_df(spark, rows)
+    d = dt.date
+    reqs = spark.createDataFrame([
+        (1, "AAA", d(2024, 1, 1), None, 30, 1000.0),
+        (2, "AAA", d(2024, 1, 9), d(2024, 2, 20), 5, 1000.0),
+        (3, "AAA", d(2024, 1, 19), d(2024, 2, 25), 5, 1000.0),
+        (4, "AAA", d(2024, 2, 1), d(2024, 2, 3), 5, 1000.0),
+        (5, "BBB", d(2023, 1, 1), d(2024, 2, 20), 10, 1000.0),
+        (6, "CCC", d(2024, 1, 1), None, 10, 1000.0),
+    ], "request_id long, ticker_norm string, start date, end date, horizon int, amount double")
+    fast = {r.request_id: r for r in range_drift_fits(
+        reqs.withColumnRenamed("ticker_norm", "ticker"), bars, 30, ["horizon", "amount"]).collect()}
+    slow_rows = request_bars(reqs, bars).drop("start", "end")
+    slow = {r.request_id: r for r in drift_stats(slow_rows, 30, ["request_id", "ticker", "horizon", "amount"]).collect()}
+    assert set(fast) == set(slow) and {1, 2, 5} <= set(fast)
+    for k, r in slow.items():
+        f = fast[k]
+        assert (f.n, f.last_price, f.last_date, f.m) == (r.n, r.last_price, r.last_date, r.m)
+        for col in ("drift", "sd", "var_pop"):
+            a, b = getattr(f, col), getattr(r, col)
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9)
