@@ -48,9 +48,13 @@ def parse_day_first(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     t = F.trim(c)
-    t = F.regexp_replace(t, "^" + _LATE_CENTURY_YEAR, "${head}19${yy}")
-    t = F.regexp_replace(t, "^" + _EARLY_CENTURY_YEAR, "${head}20${yy}")
-    unified = F.regexp_replace(t, r"[/. ]", "-")
+    widened = F.regexp_replace(
+        F.regexp_replace(t, "^" + _LATE_CENTURY_YEAR, "${head}19${yy}"),
+        "^" + _EARLY_CENTURY_YEAR, "${head}20${yy}",
+    )
+    # Two-digit years are rare: test the shape once before rewriting.
+    t = F.when(t.rlike(r"[-/. ]\d{2}$"), widened).otherwise(t)
+    unified = F.translate(t, "/. ", "---")
     out = None
     for shape, fmt in DAY_FIRST_SHAPES:
         branch = (F.when if out is None else out.when)(unified.rlike(shape), F.try_to_date(unified, fmt))
