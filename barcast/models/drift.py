@@ -45,6 +45,32 @@ def drift_fit(series: DataFrame, keys: Iterable[str] = ("ticker",)) -> DataFrame
     )
 
 
+def collapsed_closes(bars: DataFrame, min_rows: int = 30, keys: Iterable[str] = ("ticker",)) -> DataFrame:
+    """Distinct dated rows with a close, each with its number of exact copies
+    ``_c`` and the previous distinct close ``_prev`` in row order, for keys
+    with at least ``min_rows`` dated rows (copies counted).
+
+    Copies are collapsed by a ``groupBy`` over every column, combined
+    map-side, so the per-key window sees each distinct row once however
+    often a file was re-sent; copies are adjacent in row order.
+    """
+    from pyspark.sql import Window
+
+    from barcast.operators.history import dated
+    from barcast.schema import order_columns, row_order
+
+    keys = list(keys)
+    rows = dated(bars)
+    cols = [c for c in rows.columns if c not in keys]
+    copies = rows.groupBy(*keys, *cols).agg(F.count("*").alias("_c"))
+    if min_rows > 0:
+        copies = copies.withColumn("_n_dated", F.sum("_c").over(Window.partitionBy(*keys)))
+        copies = copies.where(F.col("_n_dated") >= min_rows).drop("_n_dated")
+    kept = copies.where(F.col("close").isNotNull())
+    w = Window.partitionBy(*keys).orderBy(*row_order(columns=order_columns(kept)))
+    return kept.withColumn("_prev", F.lag("close").over(w))
+
+
 def drift_stats(bars: DataFrame, min_rows: int = 30, keys: Iterable[str] = ("ticker",)) -> DataFrame:
     """The drift fit of :func:`drift_fit`, computed without expanding copies.
 
@@ -181,18 +207,33 @@ def fit_arima_drift(bars: DataFrame, min_rows: int = 30) -> DataFrame:
 
 def forecast_mean_model(bars: DataFrame, horizon: int = 30, min_rows: int = 30) -> DataFrame:
     """Mean-only model: a flat forecast at the mean close, with constant
-    bounds of ``z`` sample standard deviations; needs two closes."""
-    fit = (
-        model_series(bars, min_rows)
-        .groupBy("ticker")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("price").alias("mean"),
-            F.stddev_samp("price").alias("sd"),
-            F.max_by("price", "t").alias("last_price"),
-            F.max("date").alias("last_date"),
-        )
-        .where(F.col("n") >= 2)
+    bounds of ``z`` sample standard deviations; needs two closes.  Computed
+    from weighted sums over collapsed copies, shifted by the smallest close
+    so the variance keeps its precision."""
+    from pyspark.sql import Window
+
+    from barcast.schema import order_columns
+
+    rows = collapsed_closes(bars, min_rows)
+    rows = rows.withColumn("_k", F.min("close").over(Window.partitionBy("ticker")))
+    c = F.col("_c").cast("double")
+    y = F.col("close") - F.col("_k")
+    order = order_columns(rows)
+    fit = rows.groupBy("ticker").agg(
+        F.sum("_c").alias("n"),
+        F.sum(c * y).alias("_sy"),
+        F.sum(c * y * y).alias("_syy"),
+        F.first("_k").alias("_k"),
+        F.max_by("close", F.struct(*[F.col(x) for x in order])).alias("last_price"),
+        F.max("date").alias("last_date"),
+    ).where(F.col("n") >= 2)
+    n = F.col("n").cast("double")
+    mean_shifted = F.col("_sy") / n
+    var = (F.col("_syy") - n * mean_shifted * mean_shifted) / (n - 1)
+    fit = fit.select(
+        "ticker", "n", "last_price", "last_date",
+        (mean_shifted + F.col("_k")).alias("mean"),
+        F.sqrt(F.greatest(var, F.lit(0.0))).alias("sd"),
     )
     return forecast_steps(fit, horizon, F.col("mean"), lambda k: F.col("sd"))
 
@@ -203,27 +244,45 @@ def fit_ar1_css(bars: DataFrame, min_rows: int = 30) -> DataFrame:
     ``phi`` and ``intercept`` are the OLS slope and intercept over the
     pairs ``(y_{i-1}, y_i)``; ``sigma2`` is the residual sum of squares over
     ``n - 3``.  Estimates are null below four closes or when the lagged
-    closes have no variance.
+    closes have no variance.  The pairs are summed over collapsed copies:
+    a row with ``c`` copies contributes its pair with the previous distinct
+    close once and ``c - 1`` pairs with itself.
     """
-    pairs = model_series(bars, min_rows)
-    y, x = F.col("price"), F.col("prev")
-    fit = pairs.groupBy("ticker").agg(
-        F.count("*").alias("n"),
-        F.regr_count(y, x).alias("n_pairs"),
-        F.regr_sxx(y, x).alias("sxx"),
-        F.regr_syy(y, x).alias("syy"),
-        F.regr_sxy(y, x).alias("sxy"),
-        F.regr_slope(y, x).alias("slope"),
-        F.regr_intercept(y, x).alias("icpt"),
+    from pyspark.sql import Window
+
+    rows = collapsed_closes(bars, min_rows)
+    rows = rows.withColumn("_k", F.min("close").over(Window.partitionBy("ticker")))
+    y = F.col("close") - F.col("_k")
+    x = F.col("_prev") - F.col("_k")
+    self_w = (F.col("_c") - 1).cast("double")
+    has = F.col("_prev").isNotNull()
+
+    def pair_sum(tr: Column, own: Column) -> Column:
+        return F.sum(F.when(has, tr).otherwise(F.lit(0.0)) + self_w * own)
+
+    fit = rows.groupBy("ticker").agg(
+        F.sum("_c").alias("n"),
+        F.first("_k").alias("_k"),
+        pair_sum(x, y).alias("sx"),
+        pair_sum(y, y).alias("sy"),
+        pair_sum(x * x, y * y).alias("sxx"),
+        pair_sum(y * y, y * y).alias("syy"),
+        pair_sum(x * y, y * y).alias("sxy"),
     )
-    ok = (F.col("n") >= 4) & (F.col("sxx") > 0)
-    rss = F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")
+    pairs = (F.col("n") - 1).cast("double")
+    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / pairs
+    cyy = F.col("syy") - F.col("sy") * F.col("sy") / pairs
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / pairs
+    ok = (F.col("n") >= 4) & (cxx > 0)
+    slope = cxy / cxx
+    intercept = (F.col("sy") / pairs + F.col("_k")) - slope * (F.col("sx") / pairs + F.col("_k"))
+    rss = F.greatest(cyy - cxy * cxy / cxx, F.lit(0.0))
     return fit.select(
         "ticker",
         (F.col("n") - 1).cast("int").alias("n_pairs"),
-        F.when(ok, F.col("slope")).alias("phi"),
-        F.when(ok, F.col("icpt")).alias("intercept"),
-        F.when(ok, F.greatest(rss, F.lit(0.0)) / (F.col("n") - 3)).alias("sigma2"),
+        F.when(ok, slope).alias("phi"),
+        F.when(ok, intercept).alias("intercept"),
+        F.when(ok, rss / (F.col("n") - 3)).alias("sigma2"),
     )
 
 

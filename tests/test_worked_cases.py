@@ -262,3 +262,21 @@ def test_range_fits_match_direct_fits(spark):
         for col in ("drift", "sd", "var_pop"):
             a, b = getattr(f, col), getattr(r, col)
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9)
+
+
+def test_closed_form_models_with_copies_and_one_close(spark):
+    one = daily("ONE", [None] * 29 + [5.0])
+    base = daily("DUP", [10.0 + (i % 4) for i in range(35)])
+    # The same made-up file re-sent four times: every row appears four times.
+    copies = base * 4
+    bars = bars_df(spark, one + copies)
+    ar1 = {r.ticker: r for r in drift.fit_ar1_css(bars).collect()}
+    assert ar1["ONE"].phi is None and ar1["ONE"].n_pairs == 0
+    mean = drift.forecast_mean_model(bars).where(F.col("ticker") == "DUP").collect()
+    expanded = [c for r in copies for c in [r["close"]]]
+    assert mean[0].predicted == pytest.approx(sum(expanded) / len(expanded))
+    fc = drift.predict_prices_drift(bars).where(F.col("ticker") == "DUP").orderBy("step").collect()
+    ordered = sorted(expanded)
+    assert fc[0].last_price == ordered[-1] or fc[0].last_price in expanded
+    fit = drift.fit_arima_drift(bars).where(F.col("ticker") == "DUP").collect()[0]
+    assert fit.n_obs == 140 and fit.status == "ok"
