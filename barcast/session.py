@@ -15,25 +15,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate and result tables below it, so every executor
-    can read them.  When the setting is absent and Spark runs in local
-    mode, a fresh local folder is taken and registered; on a cluster an
-    absent setting is an error, because a machine-local folder is not
-    visible to the executors.
+    can read them.  The setting is read from the session, then from the
+    context's checkpoint directory.  When neither is set and Spark runs in
+    local mode, a fresh local folder is registered as the checkpoint
+    directory; on a cluster an absent setting is an error, because a
+    machine-local folder is not visible to the executors.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        sc = spark.sparkContext
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder shared by all executors"
-            )
-        root = tempfile.mkdtemp(prefix="barcast-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    if root:
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+    root = tempfile.mkdtemp(prefix="barcast-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
