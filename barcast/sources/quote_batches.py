@@ -59,7 +59,7 @@ def merge_quote_batches(raw: DataFrame, store: str, max_batches: int | None = No
         path = batch_log.new_output_path(store, day.isoformat())
         merged.write.parquet(path)
         batch_log.commit(spark, store, day.isoformat(), path)
-        current = spark.read.parquet(path)
+        current = spark.read.schema(merged.schema).parquet(path)
     target = current
     if target is None:
         return quote_rows(raw).limit(0).select(*TARGET_KEYS, *QUOTE_VALUE_COLUMNS)
