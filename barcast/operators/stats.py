@@ -17,7 +17,6 @@ from barcast.operators.history import dated, last_rows, slice_history
 from barcast.schema import BAR_COLUMNS
 from barcast.schema import BAR_COLUMNS_SQL as _COLS
 from barcast.schema import ROW_ORDER_DESC_SQL as _DESC
-from barcast.schema import ROW_ORDER_SQL as _ASC
 from barcast.sources.exchange import BARS_CTE as _BARS
 from barcast.sources.quotes import QUOTE_BARS_SQL
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import contextlib
-import datetime as dt
 import io
 
 import numpy as np
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barcast.models import arima_core as core
 from barcast.models.additive import fit_additive, forecast_additive
-from barcast.models.arima import choose_differencing, fit_arima, forecast_arima, model_summary
+from barcast.models.arima import choose_differencing, fit_arima, model_summary
 from barcast.models.predict import predict_prices, screen_top_stocks
 from barcast.models import drift
 from barcast.operators import history
