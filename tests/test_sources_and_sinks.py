@@ -124,3 +124,12 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = drift.predict_prices_drift(bars).toPandas()
     b = drift.predict_prices_drift(bars.repartition(13)).toPandas()
     assert_frames_match(a, b, rtol=1e-9, atol=1e-9)
+
+
+def test_symbol_listing_csv(spark):
+    folder = tempfile.mkdtemp(prefix="listing-", dir="/tmp")
+    with open(os.path.join(folder, "listing.csv"), "w") as fh:
+        # Made-up listing rows: a repeat, a padded symbol and a missing one.
+        fh.write("SYMBOL,NAME OF COMPANY,SERIES\nAAA,Aaa Ltd,EQ\nAAA,Aaa Ltd,EQ\n BBB ,Bbb Ltd,EQ\n,Nameless,EQ\n")
+    universe = listing.symbol_universe(listing.read_symbol_listing(spark, folder))
+    assert sorted(r.ticker for r in universe.collect()) == [" BBB ", "AAA"]
