@@ -36,6 +36,9 @@ MODEL_FIELDS_DDL = (
     "last_price double, last_date date, y array<double>, residuals array<double>"
 )
 
+# Longest series whose automatic fit is refitted by exact likelihood by default.
+EXACT_REFIT_MAX_LENGTH = 150
+
 FORECAST_FIELDS_DDL = (
     "step int, date date, predicted double, lower_80 double, upper_80 double, "
     "lower_95 double, upper_95 double, last_price double"
@@ -87,10 +90,13 @@ def fit_series(
     """Fit one series: automatic search, or the given order when ``order``
     is set.  ``method`` is 'css' (conditional sum of squares) or 'css-ml'
     (then an exact maximum-likelihood refit, kept only when it succeeds);
-    by default a given order is refitted and an automatic search is not,
-    as the exact likelihood of long seasonal models is costly.
+    by default a given order is refitted, and an automatic search refits its
+    winner for series of at most ``EXACT_REFIT_MAX_LENGTH`` values, since the
+    exact likelihood of long seasonal models is costly.
     Returns ``(fit, status, error)``."""
-    exact = (method or ("css" if order is None else "css-ml")) == "css-ml"
+    if method is None:
+        method = "css-ml" if order is not None or len(y) <= EXACT_REFIT_MAX_LENGTH else "css"
+    exact = method == "css-ml"
     try:
         if len(y) < 3:
             return None, "insufficient_data", "fewer than three values"
