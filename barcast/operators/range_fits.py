@@ -64,37 +64,51 @@ def range_drift_fits(requests: DataFrame, bars: DataFrame, min_rows: int = 30, k
     """Drift fit of each request's ticker over ``[start, end]`` (null end is
     open), as :func:`barcast.models.drift.drift_stats` would compute it on
     the request's rows.  ``requests`` has ``request_id, ticker, start, end``
-    and any further ``keys`` carried to the output."""
+    and any further ``keys`` carried to the output.
+
+    Both boundaries of a request come from one ``explode`` and carry the
+    request's columns, so the requests are read twice (here and for the
+    ticker filter) and never joined back.
+    """
     keys = keys or []
     days = _day_states(bars.join(requests.select("ticker").distinct(), "ticker", "left_semi"))
-    null = {c: F.lit(None) for c in STATE + FIRST}
-    data = days.select("ticker", "date", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("request_id"),
-                       *[F.col(c) for c in STATE + FIRST])
-    starts = requests.select("ticker", F.col("start").alias("date"), F.lit(0).alias("_kind"), "request_id",
-                             *[null[c].alias(c) for c in STATE + FIRST])
-    ends = requests.select("ticker", F.coalesce(F.col("end"), F.lit(FAR_FUTURE).cast("date")).alias("date"),
-                           F.lit(2).alias("_kind"), "request_id", *[null[c].alias(c) for c in STATE + FIRST])
-    events = data.unionByName(starts.select(data.columns), allowMissingColumns=False).unionByName(ends.select(data.columns))
+    carried = ["request_id", *keys]
+    data = days.select(
+        "ticker", "date", F.lit(1).alias("_kind"),
+        *[F.lit(None).cast(requests.schema[c].dataType).alias(c) for c in carried],
+        *[F.col(c) for c in STATE + FIRST],
+    )
+    bounds = F.array(
+        F.struct(F.col("start").alias("d"), F.lit(0).alias("k")),
+        F.struct(F.coalesce(F.col("end"), F.lit(FAR_FUTURE).cast("date")).alias("d"), F.lit(2).alias("k")),
+    )
+    marks = requests.select("ticker", *carried, F.explode(bounds).alias("_b")).select(
+        "ticker", F.col("_b.d").alias("date"), F.col("_b.k").alias("_kind"), *carried,
+        *[F.lit(None).cast(days.schema[c].dataType).alias(c) for c in STATE + FIRST],
+    )
+    events = data.unionByName(marks)
     w = Window.partitionBy("ticker").orderBy("date", "_kind")
     back = w.rowsBetween(Window.unboundedPreceding, -1)
     ahead = w.rowsBetween(1, Window.unboundedFollowing)
     looked = events.select(
-        "request_id", "_kind",
+        "ticker", "_kind", *carried,
         *[F.last(c, ignorenulls=True).over(back).alias(f"b{c}") for c in STATE],
         *[F.first(c, ignorenulls=True).over(ahead).alias(f"f{c}") for c in FIRST],
     ).where(F.col("_kind") != 1)
-    s = looked.where(F.col("_kind") == 0).select(
-        "request_id", F.col("b_c").alias("c0"), F.col("f_t_first").alias("ta"),
-        F.col("f_y_first").alias("ya"), F.col("f_s2_first").alias("s2a"),
-    )
-    e = looked.where(F.col("_kind") == 2).select(
-        "request_id", F.col("b_c").alias("c1"), F.col("b_t").alias("tb"), F.col("b_y").alias("yb"),
-        F.col("b_s2").alias("s2b"), F.col("b_ld").alias("last_date"),
+    per_request = looked.groupBy("request_id", "ticker", *keys).agg(
+        F.max(F.when(F.col("_kind") == 0, F.col("b_c"))).alias("c0"),
+        F.max(F.when(F.col("_kind") == 0, F.col("f_t_first"))).alias("ta"),
+        F.max(F.when(F.col("_kind") == 0, F.col("f_y_first"))).alias("ya"),
+        F.max(F.when(F.col("_kind") == 0, F.col("f_s2_first"))).alias("s2a"),
+        F.max(F.when(F.col("_kind") == 2, F.col("b_c"))).alias("c1"),
+        F.max(F.when(F.col("_kind") == 2, F.col("b_t"))).alias("tb"),
+        F.max(F.when(F.col("_kind") == 2, F.col("b_y"))).alias("yb"),
+        F.max(F.when(F.col("_kind") == 2, F.col("b_s2"))).alias("s2b"),
+        F.max(F.when(F.col("_kind") == 2, F.col("b_ld"))).alias("last_date"),
     )
-    j = requests.select("request_id", "ticker", *keys).join(s, "request_id").join(e, "request_id")
-    n_dated = F.col("c1") - F.coalesce(F.col("c0"), F.lit(0))
+    n_dated = F.coalesce(F.col("c1"), F.lit(0)) - F.coalesce(F.col("c0"), F.lit(0))
     n = F.when(F.col("ta") <= F.col("tb"), F.col("tb") - F.col("ta") + 1).otherwise(F.lit(0))
-    fits = j.where(n_dated >= min_rows).withColumn("n", n.cast("int")).where(F.col("n") > 0)
+    fits = per_request.where(n_dated >= min_rows).withColumn("n", n.cast("int")).where(F.col("n") > 0)
     m = (F.col("n") - 1).cast("double")
     drift = F.when(m > 0, (F.col("yb") - F.col("ya")) / m)
     ss = (F.col("s2b") - F.col("s2a")) - m * F.col("drift") * F.col("drift")
