@@ -114,11 +114,13 @@ def fit_series(
         w_len = len(y) - d - sd * period
         if w_len - (p + period * sp) - (spec.n_coef + 1) - 1 <= 0:
             return None, "insufficient_data", "too few values for the order"
-        fit = core.fit_css(y, spec)
+        # A given order is kept whenever it is stationary and invertible; the
+        # 1.01 margin only steers the automatic search away from the boundary.
+        fit = core.fit_css(y, spec, root_margin=1.0)
         if fit is None:
-            return None, "fit_failed", "estimate rejected (root inside 1.01 or no variance)"
+            return None, "fit_failed", "estimate could not be computed (no variance or no finite fit)"
         if exact:
-            fit = core.refit_exact(y, fit)
+            fit = core.refit_exact(y, fit, root_margin=1.0)
         return fit, "ok", None
     except (ValueError, FloatingPointError, np.linalg.LinAlgError, ZeroDivisionError) as exc:
         return None, "fit_failed", f"{type(exc).__name__}: {exc}"[:300]

@@ -360,8 +360,9 @@ def _least_squares(fun, z0: np.ndarray) -> np.ndarray:
     return z
 
 
-def fit_css(y: np.ndarray, spec: Spec) -> Fit | None:
-    """Fit one model by CSS; None when it cannot be estimated or is rejected."""
+def fit_css(y: np.ndarray, spec: Spec, root_margin: float = ROOT_MARGIN) -> Fit | None:
+    """Fit one model by CSS; None when it cannot be estimated or is rejected
+    (a root of modulus under ``root_margin``)."""
     w = difference(y, spec.d, spec.sd, spec.period)
     prob = _Problem(w, spec)
     nstar = len(w) - prob.ncond
@@ -375,9 +376,9 @@ def fit_css(y: np.ndarray, spec: Spec) -> Fit | None:
     ssr = float(e @ e)
     if not math.isfinite(ssr) or ssr >= 1e299:
         return None
-    if min_root_modulus(ar_polynomial(phi, sphi, spec.period)[1:], 1.0) < ROOT_MARGIN:
+    if min_root_modulus(ar_polynomial(phi, sphi, spec.period)[1:], 1.0) < root_margin:
         return None
-    if min_root_modulus(ma_polynomial(theta, stheta, spec.period)[1:], 1.0) < ROOT_MARGIN:
+    if min_root_modulus(ma_polynomial(theta, stheta, spec.period)[1:], 1.0) < root_margin:
         return None
     # Criteria use the full differenced length for every candidate, so
     # models that condition on more initial values are not favoured.
@@ -466,7 +467,7 @@ class _ExactProblem(_Problem):
         return v / np.sqrt(f) * scale
 
 
-def refit_exact(y: np.ndarray, fit: Fit) -> Fit:
+def refit_exact(y: np.ndarray, fit: Fit, root_margin: float = ROOT_MARGIN) -> Fit:
     """Maximum-likelihood refit started from a CSS fit; the CSS fit is kept
     when the exact likelihood cannot be evaluated or the refit is rejected."""
     spec = fit.spec
@@ -489,9 +490,9 @@ def refit_exact(y: np.ndarray, fit: Fit) -> Fit:
     out = _innovations(w - mu, ar_polynomial(phi, sphi, spec.period), ma_polynomial(theta, stheta, spec.period))
     if out is None:
         return fit
-    if min_root_modulus(ar_polynomial(phi, sphi, spec.period)[1:], 1.0) < ROOT_MARGIN:
+    if min_root_modulus(ar_polynomial(phi, sphi, spec.period)[1:], 1.0) < root_margin:
         return fit
-    if min_root_modulus(ma_polynomial(theta, stheta, spec.period)[1:], 1.0) < ROOT_MARGIN:
+    if min_root_modulus(ma_polynomial(theta, stheta, spec.period)[1:], 1.0) < root_margin:
         return fit
     v, f = out
     n = len(w)
