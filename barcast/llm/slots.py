@@ -23,7 +23,7 @@ def slot_counts(frame: DataFrame, slots: Callable[[pa.RecordBatch], Iterator[np.
         total = np.zeros(size, dtype=np.int64)
         for batch in batches:
             for found in slots(batch):
-                total += np.bincount(found, minlength=size)
+                np.add.at(total, found, 1)
         chunks = [total[i : i + _CHUNK] for i in range(0, size, _CHUNK)]
         used = [i for i, c in enumerate(chunks) if c.any()]
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([chunks[i].astype("<u4").tobytes() for i in used], pa.binary())], names)
