@@ -129,11 +129,12 @@ def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``documents`` (``doc_id, text``).
+    """``doc_id, n_shingles, component_id, text_hash, component`` for every row of ``documents`` (``doc_id, text``).
 
     Texts link when their shingles' intersection is at least ``percent`` of
     their union; ``component_id`` is the smallest ``doc_id`` reachable by links.
-    A text without words, or null, has no shingles and is its own component.
+    ``component`` names the group apart from ids, which may repeat.  A text
+    without words, or null, has no shingles and no ``component``, and is alone.
     Repeated rows are answered each; an empty table gives no rows.
     """
     texts = documents.select("text")
@@ -142,11 +143,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         for batch in batches:
             for block in text_blocks(batch.column(1), lower=True):
                 found = [(len(s), set_identity(s) if len(s) else None) for s in shingle_sets(block, words)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, block.n), *(pa.array(c, pa.int64()) for c in zip(*found))], ["doc_id", "n_shingles", "identity"]
-                )
+                own = [batch.column(c).slice(block.first, block.n) for c in (0, 2)]
+                yield pa.RecordBatch.from_arrays([*own, *(pa.array(c, pa.int64()) for c in zip(*found))], ["doc_id", "text_hash", "n_shingles", "identity"])
 
-    identified = written(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(identify, "doc_id long, n_shingles long, identity long"), "sets")
+    rows = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    identified = written(rows.mapInArrow(identify, "doc_id long, text_hash long, n_shingles long, identity long"), "sets")
 
     def shingle_slots(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for block in text_blocks(batch.column(0), lower=True):
@@ -210,9 +211,23 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     sets = first.join(connected_components(links).withColumnRenamed("node", "identity"), "identity", "left")
     sets = written(sets.withColumn("component", F.coalesce("component", "identity")), "components")
     names = sets.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = written(sets.join(names, "component").select("identity", "component_id"), "components")
-    alone = identified.filter("identity is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return identified.filter("identity is not null").join(named, "identity").select("doc_id", "n_shingles", "component_id").union(alone)
+    named = written(sets.join(names, "component").select("identity", "component", "component_id"), "components")
+    alone = identified.filter("identity is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "text_hash", F.lit(None).cast("long"))
+    return identified.filter("identity is not null").join(named, "identity").select("doc_id", "n_shingles", "component_id", "text_hash", "component").union(alone)
+
+
+def keep_one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows, columns unchanged, without near duplicates of a row with a smaller ``doc_id``.
+
+    Texts without words stay; of rows repeated with their ``doc_id``, one does.
+    """
+    found = written(near_duplicates(documents, words, percent), "groups")
+    first = found.filter("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
+    kept = first.union(found.filter("component is null").select("doc_id", "text_hash")).distinct()
+    kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
+    hashed = documents.withColumn("text_hash", F.xxhash64("text"))
+    stay = hashed.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")), "left_semi")
+    return stay.dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -173,6 +173,22 @@ def fit_language_model(documents: DataFrame, per_language: int = 400, epochs: in
     return LanguageModel(languages, weights.astype(np.float32), transitions)
 
 
+def _predict(column: pa.Array, model: LanguageModel) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """First row, number of rows, languages and scores, for blocks of texts."""
+    names = np.array([*model.languages, UNDETERMINED], dtype=object)
+    width = len(names) - 1
+    for block in text_blocks(column, lower=True):
+        best, score = np.full(block.n, width), np.zeros(block.n)
+        if width:
+            owner, lines, fixed, grams, first = _word_features(block)
+            chance, _ = forward_backward(model.emissions(fixed, grams, first), model.transitions, *chains(owner, lines))
+            sums = np.stack([np.bincount(owner, chance[:, k], block.n) for k in range(width)], axis=1)
+            lettered = pc.fill_null(pc.match_substring_regex(column.slice(block.first, block.n), r"\pL"), False).to_numpy(zero_copy_only=False)
+            best = np.where(lettered, sums.argmax(axis=1), width)
+            score = np.where(lettered, sums.max(axis=1) / np.maximum(1, np.bincount(owner, minlength=block.n)), 0.0)
+        yield block.first, block.n, names[best], np.clip(score, 0, 1)
+
+
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row's whole text.
 
@@ -184,24 +200,26 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*shared.value.languages, UNDETERMINED], dtype=object)
-        width = len(names) - 1
         for batch in batches:
-            for block in text_blocks(batch.column(1), lower=True):
-                own = batch.column(1).slice(block.first, block.n)
-                best, score = np.full(block.n, width), np.zeros(block.n)
-                if width:
-                    owner, lines, fixed, grams, first = _word_features(block)
-                    chance, _ = forward_backward(shared.value.emissions(fixed, grams, first), shared.value.transitions, *chains(owner, lines))
-                    sums = np.stack([np.bincount(owner, chance[:, k], block.n) for k in range(width)], axis=1)
-                    lettered = pc.fill_null(pc.match_substring_regex(own, r"\pL"), False).to_numpy(zero_copy_only=False)
-                    best = np.where(lettered, sums.argmax(axis=1), width)
-                    score = np.where(lettered, sums.max(axis=1) / np.maximum(1, np.bincount(owner, minlength=block.n)), 0.0)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, block.n), pa.array(names[best], pa.string()), pa.array(np.clip(score, 0, 1))], ["doc_id", "lang_pred", "score"])
+            for first, n, names, score in _predict(batch.column(1), shared.value):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, n), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(identify, "doc_id long, lang_pred string, score double")
 
 
+def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
+    """The rows, columns unchanged, whose text has a language that at least ``min_score`` of its words are in."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    place = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, n, names, score in _predict(batch.column(place), shared.value):
+                yield batch.slice(first, n).filter(pa.array((names != UNDETERMINED) & (score >= min_score)))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them; ``held_out`` marks the rest."""
     documents = read_table(spark, data_dir, "documents")

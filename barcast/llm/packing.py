@@ -179,16 +179,14 @@ def pack_documents(
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES_SCHEMA)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of the corpus lies when packed into windows of 1,024 tokens."""
+def pack_with_corpus_vocabulary(documents: DataFrame) -> DataFrame:
+    """Pack into windows of 1,024 tokens by the byte-pair vocabulary in the folder ``TOKENIZER_DIR`` names."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = pack_documents(read_table(spark, data_dir, "documents"), path, special_tokens={"<|endoftext|>": 50256})
-    return pieces.select(
-        "doc_id",
-        "start",
-        (F.length("ids") / 4).cast("long").alias("length"),
-        F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-    )
+    return pack_documents(documents, path, special_tokens={"<|endoftext|>": 50256})
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of the corpus lies when packed."""
+    length = (F.length("ids") / 4).cast("long").alias("length")
+    pieces = pack_with_corpus_vocabulary(read_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
