@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.llm.components import connected_components
@@ -25,6 +25,8 @@ from barcast.llm.textblocks import TextBlock, mix, shingle_hashes, text_blocks
 
 _SLOT_BITS = 18
 _MEMBER_BITS = 22
+#: A large set is listed under this part more of its shingles than one shared key needs; as many keys must then be shared.
+_SHARED_PART = 20
 
 
 def shingle_sets(block: TextBlock, words: int) -> Iterator[np.ndarray]:
@@ -61,15 +63,17 @@ def _list_keys(shingles: np.ndarray, load: np.ndarray, percent: int, boundary: i
     """Keys under which a set is listed, and how many of its shingles come before each."""
     n = len(shingles)
     spare = n - -(-percent * n // 100)
-    first = shingles[np.lexsort((shingles, load[shingles >> np.uint64(64 - _SLOT_BITS)]))[: spare + 2]]
+    listed = spare + 1 + max(0, n - boundary) // _SHARED_PART
+    ordered = shingles[np.lexsort((shingles, load[shingles >> np.uint64(64 - _SLOT_BITS)]))[: max(listed, spare + 2)]]
+    first = ordered[: spare + 2]
     keys, places = [], []
     if n <= boundary and len(first) > 1:
         a, b = np.triu_indices(len(first), 1)
         keys.append(mix(first[a] * np.uint64(3) + first[b]))
         places.append(b - 1)
     if 100 * n > percent * boundary:
-        keys.append(first[: spare + 1])
-        places.append(np.arange(min(n, spare + 1)))
+        keys.append(ordered[:listed])
+        places.append(np.arange(min(n, listed)))
     return (np.concatenate(keys), np.concatenate(places)) if keys else (first[:0], np.zeros(0, dtype=np.int64))
 
 
@@ -107,13 +111,36 @@ def _with_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(out[:, k]) for k in range(7)], ["key", "place", "a", "size_a", "place_b", "b", "size_b"])
 
 
-def _may_link(percent: int) -> str:
-    """Whether the shingles from the shared one on can still be enough for a link."""
-    return f"{100 + percent} * least(size_a - place_a, size_b - place_b) >= {percent} * (size_a + size_b)"
+def _promising(entries: DataFrame, percent: int, boundary: int, least_part: int = 1) -> DataFrame:
+    """Pairs ``a, b`` that share enough keys, with enough shingles left from the first shared one on.
+
+    ``least_part`` divides the number of keys that a pair must share.
+    """
+    pairs = entries.filter(f"{percent} * greatest(size_a, size_b) <= 100 * least(size_a, size_b)").groupBy("a", "b")
+    pairs = pairs.agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("place_a", "place_b", "size_a", "size_b")))
+    shared = f"{least_part} * n >= 1 + floor(greatest(0, least(size_a, size_b) - {boundary}) / {_SHARED_PART})"
+    return pairs.filter(shared).filter(f"{100 + percent} * least(size_a - place_a, size_b - place_b) >= {percent} * (size_a + size_b)")
 
 
-def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose whole sets are alike enough."""
+def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose whole sets are alike enough.
+
+    Only sets that occur in a pair leave the tasks that read the texts, but for
+    a few that share a bit of a fixed-size filter with one.
+    """
+    pairs = written(pairs, "pairs")
+
+    def slots(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for column in batch.columns:
+            yield (column.to_numpy().view(np.uint64) >> np.uint64(64 - _MEMBER_BITS)).astype(np.int64)
+
+    wanted = texts.sparkSession.sparkContext.broadcast(np.packbits(slot_counts(pairs, slots, 1 << _MEMBER_BITS) > 0))
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for identity, shingles in _distinct_sets(batches, words):
+            slot = (identity % (1 << 64)) >> (64 - _MEMBER_BITS)
+            if wanted.value[slot >> 3] >> (7 - (slot & 7)) & 1:
+                yield pa.RecordBatch.from_arrays([pa.array([identity]), pa.array([shingles.tobytes()], pa.binary())], ["identity", "shingles"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,8 +151,10 @@ def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
                 keep.append((100 + percent) * int((both[1:] == both[:-1]).sum()) >= percent * len(both))
             yield batch.filter(pa.array(keep, pa.bool_())).select([0, 1])
 
+    members = written(texts.mapInArrow(whole, "identity long, shingles binary").dropDuplicates(["identity"]), "members")
     a, b = (members.select(F.col("identity").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(verify, "a long, b long")
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b")
+    return written(both.mapInArrow(verify, "a long, b long"), "links")
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -179,33 +208,20 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     lists = entries.mapInArrow(_with_pivots, "key long, place long, a long, size_a long, place_b long, b long, size_b long")
     lists = written(lists.withColumnRenamed("place", "place_a").filter("a <> b"), "lists")
 
-    def member_slots(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for column in batch.columns:
-            yield (column.to_numpy().view(np.uint64) >> np.uint64(64 - _MEMBER_BITS)).astype(np.int64)
-
-    shared_members = documents.sparkSession.sparkContext.broadcast(np.packbits(slot_counts(lists.select("a", "b"), member_slots, 1 << _MEMBER_BITS) > 0))
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for identity, shingles in _distinct_sets(batches, words):
-            slot = (identity % (1 << 64)) >> (64 - _MEMBER_BITS)
-            if shared_members.value[slot >> 3] >> (7 - (slot & 7)) & 1:
-                yield pa.RecordBatch.from_arrays([pa.array([identity]), pa.array([shingles.tobytes()], pa.binary())], ["identity", "shingles"])
-
-    members = written(texts.mapInArrow(whole, "identity long, shingles binary").dropDuplicates(["identity"]), "members")
-
-    best = lists.filter(_may_link(percent)).groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-    links = written(_linked(best, members, percent), "links")
-    found = connected_components(links)
+    # Every set beside the one that most of its lists begin with; some pairs are missed here, none below.
+    best = _promising(lists, percent, boundary, least_part=3).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+    links = _linked(best, texts, words, percent)
 
     # Entries beside the component of their set; lists whose sets are all in one component are done.
+    found = connected_components(links).select(F.col("node").alias("a"), "component")
     entry = lists.select("key", "a", "size_a", "place_a").union(lists.select("key", "b", "size_b", "place_b").distinct())
-    entry = entry.join(found.select(F.col("node").alias("a"), "component"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    entry = entry.join(found, "a", "left").withColumn("component", F.coalesce("component", "a"))
+    key = Window.partitionBy("key")
+    entry = entry.withColumns({"least": F.min("component").over(key), "most": F.max("component").over(key)}).filter("least < most").drop("least", "most")
     entry = written(entry, "entries")
-    open_lists = entry.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("key")
-    entry = written(entry.join(open_lists, "key"), "entries")
-    other = entry.select("key", *(F.col(c).alias(c.replace("a", "b") if c != "place_a" else "place_b") for c in ("a", "size_a", "place_a")), F.col("component").alias("other"))
-    rest = entry.join(other, "key").filter("component < other").filter(_may_link(percent)).select("a", "b").distinct()
-    links = links.union(written(_linked(rest, members, percent), "links"))
+    other = entry.select("key", F.col("a").alias("b"), F.col("size_a").alias("size_b"), F.col("place_a").alias("place_b"), F.col("component").alias("other"))
+    rest = _promising(entry.join(other, "key").filter("component < other"), percent, boundary)
+    links = links.union(_linked(rest.select("a", "b"), texts, words, percent))
 
     first = identified.filter("identity is not null").groupBy("identity").agg(F.min("doc_id").alias("first"))
     sets = first.join(connected_components(links).withColumnRenamed("node", "identity"), "identity", "left")

@@ -131,7 +131,7 @@ def fit_bigram_model(counts: DataFrame, share: float = 0.1, bits_per_entry: int
     kept = graded.filter(F.col("level") >= F.when(F.col("pair"), least[True]).otherwise(least[False]))
     segment = F.pmod(F.shiftrightunsigned("gram", 20), F.lit(segments))
     bits = np.zeros(segments << (_SEGMENT_BITS - 3), dtype=np.uint8)
-    for row in kept.repartition(segment).select("gram", "level").mapInArrow(fill, "segment long, bits binary").toLocalIterator():
+    for row in kept.repartition(segment).select("gram", "level").mapInArrow(fill, "segment long, bits binary").collect():
         start = row.segment << (_SEGMENT_BITS - 3)
         bits[start : start + len(row.bits)] = np.frombuffer(row.bits, dtype=np.uint8)
 
