@@ -108,7 +108,7 @@ def text_counts(block: TextBlock) -> dict[str, np.ndarray]:
     breaks = np.flatnonzero(block.data == _NEW_LINE)
     line_start = np.unique(np.concatenate([block.offsets[:-1], breaks + 1]))
     line_start = line_start[line_start < len(block.data)]
-    line_end = np.append(line_start[1:], len(block.data))
+    line_end = np.append(line_start, len(block.data))[1:]
     line_end = np.where(block.data[line_end - 1] == _NEW_LINE, line_end - 1, line_end) if len(line_end) else line_end
     filled = np.searchsorted(starts, line_end) > np.searchsorted(starts, line_start)
     line_start, line_end = line_start[filled], line_end[filled]
