@@ -281,7 +281,7 @@ def training_accuracy(models: DataFrame, keys: Iterable[str] = ("ticker",)) -> D
     )
     w = Window.partitionBy(*keys).orderBy("i")
     acf = centred.withColumn("_cp", F.lag("c").over(w)).groupBy(*keys).agg(
-        (F.sum(F.col("c") * F.col("_cp")) / F.sum(F.col("c") * F.col("c"))).alias("acf1")
+        F.try_divide(F.sum(F.col("c") * F.col("_cp")), F.sum(F.col("c") * F.col("c"))).alias("acf1")
     )
     lagged = ok.select(*keys, "y", "period", F.posexplode("y").alias("j", "v"))
     back = F.col("j") + 1 - F.col("period")

@@ -256,6 +256,7 @@ def fit_ar1_css(bars: DataFrame, min_rows: int = 30) -> DataFrame:
     x = F.col("_prev") - F.col("_k")
     self_w = (F.col("_c") - 1).cast("double")
     has = F.col("_prev").isNotNull()
+    repeated = F.when(F.col("_c") > 1, F.col("close"))
 
     def pair_sum(tr: Column, own: Column) -> Column:
         return F.sum(F.when(has, tr).otherwise(F.lit(0.0)) + self_w * own)
@@ -268,12 +269,14 @@ def fit_ar1_css(bars: DataFrame, min_rows: int = 30) -> DataFrame:
         pair_sum(x * x, y * y).alias("sxx"),
         pair_sum(y * y, y * y).alias("syy"),
         pair_sum(x * y, y * y).alias("sxy"),
+        F.min(F.least("_prev", repeated)).alias("lowest"),
+        F.max(F.greatest("_prev", repeated)).alias("highest"),
     )
     pairs = (F.col("n") - 1).cast("double")
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / pairs
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / pairs
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / pairs
-    ok = (F.col("n") >= 4) & (cxx > 0)
+    ok = (F.col("n") >= 4) & (F.col("lowest") < F.col("highest")) & (cxx > 0)
     slope = cxy / cxx
     intercept = (F.col("sy") / pairs + F.col("_k")) - slope * (F.col("sx") / pairs + F.col("_k"))
     rss = F.greatest(cyy - cxy * cxy / cxx, F.lit(0.0))

@@ -30,7 +30,7 @@ def close_history_bars(raw: DataFrame) -> DataFrame:
 def read_clean_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read a headed close-only CSV (``Ticker``, ``Date``, ``Close``, optional
     ``Volume``) into the layout of :func:`close_history_bars`."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(paths)
+    df = spark.read.option("header", True).option("enforceSchema", False).csv(paths)
     by_lower = {c.strip().lower(): c for c in df.columns}
     for need in ("ticker", "date", "close"):
         if need not in by_lower:

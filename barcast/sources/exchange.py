@@ -98,9 +98,10 @@ def read_exchange_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     Every cell is read as text (no schema inference, which would bind by
     position and guess types per file); headers are matched without
-    regard to case.  A missing column raises.
+    regard to case.  A missing column raises, and so do files that are read
+    together but order their columns differently.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(paths)
+    df = spark.read.option("header", True).option("enforceSchema", False).csv(paths)
     by_lower = {c.strip().lower(): c for c in df.columns}
     missing = [h for h in EXCHANGE_CSV_HEADERS if h not in by_lower]
     if missing:

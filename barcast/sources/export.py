@@ -11,11 +11,13 @@ from barcast.schema import bar_columns
 def _multiset_fingerprint(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per-year row count and an order-free sum of 64-bit row hashes.
 
+    Hashes skip nulls, so each column's null mark is hashed beside it.
+
     The sum is taken as a decimal so it cannot overflow; equal multisets
     always give equal fingerprints, and unequal ones collide only with
     negligible probability.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in columns]).cast("decimal(38,0)")
+    row_hash = F.xxhash64(*[x for c in columns for x in (F.col(c), F.col(c).isNull())]).cast("decimal(38,0)")
     return df.groupBy("year").agg(
         F.count("*").alias("n_rows"), F.sum(row_hash).alias("fingerprint")
     )

@@ -19,7 +19,7 @@ def symbol_universe(listing: DataFrame) -> DataFrame:
 
 def read_symbol_listing(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read a headed listing CSV; only its ``SYMBOL`` column is used."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(paths)
+    df = spark.read.option("header", True).option("enforceSchema", False).csv(paths)
     by_lower = {c.strip().lower(): c for c in df.columns}
     if "symbol" not in by_lower:
         raise ValueError("listing file lacks a SYMBOL column")
