@@ -1,12 +1,14 @@
 """Day-by-day, restartable upsert of quote downloads into a keyed bar table.
 
-Batches are the UTC days of ``downloaded_at`` in ascending order (rows of
-a day that arrive late in the file still belong to that day).  After each
-batch the whole target is written as a new version and the day is
-committed, so the job can stop after any batch and resume after the last
-committed one.  Each version is read back from storage before the next
-merge, which also cuts the lineage.  The list of pending days is the only
-thing collected to the driver, and it is bounded by the calendar.
+Batches are the UTC days of ``downloaded_at`` in ascending order, rows
+without one first.  Every run compares the downloads with the target and
+applies those that are newer than the stored bar, so new days, rows that
+arrive late for an applied day, and batches left over from a stop are all
+found the same way, and applying a batch again changes nothing.  After
+each batch the whole target is written as a new version and committed.
+Each version is read back from storage before the next merge, which also
+cuts the lineage.  The list of pending days is the only thing collected to
+Spark's driver, and it is bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -28,15 +30,17 @@ def read_target(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.parquet(last[1]) if last else None
 
 
-def _staged(raw: DataFrame, store: str) -> DataFrame:
-    """Normalised download rows, written once partitioned by batch day so
-    each batch reads only its own partition."""
-    spark = raw.sparkSession
-    path = f"{store}/staged"
-    if not batch_log.exists(spark, f"{path}/_SUCCESS"):
-        rows = quote_rows(raw).withColumn("_day", utc_date(F.col("downloaded_at")))
-        rows.write.mode("errorifexists").partitionBy("_day").parquet(path)
-    return spark.read.parquet(path)
+def _pending(raw: DataFrame, current: DataFrame | None, store: str) -> DataFrame:
+    """Download rows that would change the target, written once partitioned
+    by batch day so each batch reads only its own partition."""
+    rows = quote_rows(raw).withColumn("_day", utc_date(F.col("downloaded_at")))
+    if current is not None:
+        stored = current.select(*[F.col(k).alias(f"_{k}") for k in TARGET_KEYS], newest_version().alias("_stored"))
+        same_bar = F.col("ticker").eqNullSafe(F.col("_ticker")) & (F.col("date") == F.col("_date"))
+        rows = rows.join(stored, same_bar & (newest_version() <= F.col("_stored")), "left_anti")
+    path = batch_log.new_output_path(store, "pending")
+    rows.write.partitionBy("_day").parquet(path)
+    return raw.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def merge_quote_batches(raw: DataFrame, store: str, max_batches: int | None = None) -> DataFrame:
@@ -44,23 +48,20 @@ def merge_quote_batches(raw: DataFrame, store: str, max_batches: int | None = No
     ``store``; returns the target after the last applied batch, in the
     layout of the consolidated quote bars."""
     spark = raw.sparkSession
-    rows = _staged(raw, store)
     last = batch_log.last_commit(spark, store)
-    days = rows.select("_day").distinct()
-    if last is not None:
-        days = days.where(F.col("_day") > F.lit(last[0]).cast("date"))
-    pending = [r["_day"] for r in days.orderBy("_day").collect()]
-    if max_batches is not None:
-        pending = pending[:max_batches]
     current = spark.read.parquet(last[1]) if last else None
-    for day in pending:
-        batch = rows.where(F.col("_day") == F.lit(day)).drop("_day")
+    applied = int(last[0].split()[0]) if last else 0
+    rows = _pending(raw, current, store)
+    pending = [r["_day"] for r in rows.select("_day").distinct().orderBy("_day").collect()]
+    for number, day in enumerate(pending[:max_batches], applied + 1):
+        batch = rows.where(F.col("_day").eqNullSafe(F.lit(day).cast("date"))).drop("_day")
         merged = upsert_newest(current, batch, TARGET_KEYS, newest_version())
-        path = batch_log.new_output_path(store, day.isoformat())
+        name = str(day or "undated")
+        path = batch_log.new_output_path(store, name)
         merged.write.parquet(path)
-        batch_log.commit(spark, store, day.isoformat(), path)
+        # Numbered, since a late batch may be of an earlier day than the last one.
+        batch_log.commit(spark, store, f"{number:09d} {name}", path)
         current = spark.read.schema(merged.schema).parquet(path)
-    target = current
-    if target is None:
+    if current is None:
         return quote_rows(raw).limit(0).select(*TARGET_KEYS, *QUOTE_VALUE_COLUMNS)
-    return target.select(*TARGET_KEYS, *QUOTE_VALUE_COLUMNS)
+    return current.select(*TARGET_KEYS, *QUOTE_VALUE_COLUMNS)

@@ -39,6 +39,32 @@ def test_merge_quote_batches_resumes(spark):
     _same(again, final)
 
 
+def test_merge_quote_batches_applies_new_days_and_late_rows(spark):
+    raw = read_table(spark, data_dir("odd"), "quote_downloads").where("downloaded_at is not null")
+    days = [r[0] for r in raw.select(F.to_date("downloaded_at")).distinct().orderBy(F.to_date("downloaded_at")).collect()]
+    # Made up for the test: the last day, and every third row of earlier days, arrive after the first run.
+    first = raw.where((F.to_date("downloaded_at") < F.lit(days[-1])) & (F.xxhash64("symbol", "date", "download_id") % 3 != 0))
+    store = tempfile.mkdtemp(prefix="merge-late-", dir="/tmp")
+    _same(merge_quote_batches(first, store), consolidate_quotes(first))
+    _same(merge_quote_batches(raw, store), consolidate_quotes(raw))
+    n = len(batch_log.commits(spark, store).collect())
+    _same(merge_quote_batches(raw, store), consolidate_quotes(raw))
+    assert len(batch_log.commits(spark, store).collect()) == n
+
+
+def test_refresh_forecasts_applies_new_dates_and_late_rows(spark):
+    bars = load_bars(spark, data_dir("odd"))
+    middle = bars.select(F.percentile_approx(F.unix_date("date"), 0.5)).first()[0]
+    # Made up for the test: later dates, and some earlier rows of a few tickers, arrive after the first run.
+    held_back = (F.xxhash64("ticker") % 3 == 0) & (F.dayofmonth("date") == 7)
+    first = bars.where((F.unix_date("date") <= middle) & ~held_back)
+    store = tempfile.mkdtemp(prefix="refresh-late-", dir="/tmp")
+    _same(refresh_forecasts_incremental(first, store), drift.predict_prices_drift(first))
+    upto_middle = bars.where(F.unix_date("date") <= middle)
+    _same(refresh_forecasts_incremental(upto_middle, store), drift.predict_prices_drift(upto_middle))
+    _same(refresh_forecasts_incremental(bars, store), drift.predict_prices_drift(bars))
+
+
 def test_refresh_forecasts_resumes(spark):
     bars = load_bars(spark, data_dir("odd"))
     store = tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
