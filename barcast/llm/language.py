@@ -25,6 +25,8 @@ from barcast.llm.textblocks import TextBlock, text_blocks
 UNDETERMINED = "und"
 _BITS = 14
 _FAMILIES = 4  # prefix, suffix, n-grams, whole word
+#: Longer lines are cut into chains of this many words, so that no text needs one long run of steps.
+_CHAIN_WORDS = 64
 _LETTER_BYTE = np.zeros(256, dtype=bool)
 _LETTER_BYTE[65:91] = _LETTER_BYTE[97:123] = _LETTER_BYTE[128:] = True
 
@@ -80,10 +82,12 @@ class LanguageModel:
 
 
 def chains(owner: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and length of each chain: the words of one line of one text."""
+    """First word and length of each chain: up to 64 words in a row of one line of one text."""
     if not len(owner):
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     first = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (lines[1:] != lines[:-1])]))
+    place = np.arange(len(owner)) - np.repeat(first, np.diff(np.append(first, len(owner))))
+    first = np.flatnonzero(place % _CHAIN_WORDS == 0)
     return first, np.diff(np.append(first, len(owner)))
 
 
@@ -160,7 +164,8 @@ def fit_language_model(documents: DataFrame, per_language: int = 400, epochs: in
             residual = chance
             residual[np.arange(len(truth)), truth] -= 1
             seen = np.zeros_like(expected)
-            inner = owner[1:] == owner[:-1]
+            inner = np.ones(len(truth) - 1, dtype=bool)
+            inner[start[1:] - 1] = False
             np.add.at(seen, (truth[:-1][inner], truth[1:][inner]), 1)
             counts = np.diff(first)
             gradient = np.empty_like(weights)
