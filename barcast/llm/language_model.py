@@ -4,7 +4,8 @@ Spark counts the words and word pairs of the training texts.  A count is kept as
 its order of magnitude: an n-gram of level ``q`` enters the filter ``q`` times,
 with the numbers 1 to ``q``.  To read a level back, a worker asks for 1, 2 and so
 on until the filter says no, so an error can only raise a count.  The filter is
-broadcast; probabilities interpolate the pair's and the word's counts.
+broadcast in shards of bounded size, which the workers ask one after another;
+probabilities interpolate the pair's and the word's counts.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,9 @@ _END = np.uint64(0x5851F42D4C957F2C)
 _PROBES = 3
 _SEGMENT_BITS = 16
 _SMOOTHING = 0.1
+#: So many words are looked up at a time, each time in all shards.
+_GROUP_WORDS = 1 << 20
+_PROBED_AT_ONCE = 1 << 16
 
 
 def _grams(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -54,19 +58,33 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _places(grams: np.ndarray, level: int, segments: int) -> np.ndarray:
-    """The bits of n-grams at one level; all bits of an n-gram lie in one segment of the filter."""
-    segment = (grams >> np.uint64(20)) % np.uint64(segments)
+def _segments(grams: np.ndarray, segments: int) -> np.ndarray:
+    """The segment of the filter that holds each n-gram; it never falls as the hashes rise."""
+    return (grams >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
+
+
+def _places(grams: np.ndarray, level: int, segment: np.ndarray) -> np.ndarray:
+    """The bits of n-grams at one level; all bits of an n-gram lie in one segment."""
     h = mix(grams + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
     inner = np.stack([h >> np.uint64(16 * k) for k in range(_PROBES)]) & np.uint64((1 << _SEGMENT_BITS) - 1)
     return (segment << np.uint64(_SEGMENT_BITS)) + inner
 
 
+def _read(shard: Broadcast) -> np.ndarray:
+    """The bits of a shard; where they lie on disk and can be read again, the process does not keep them."""
+    bits = shard.value
+    if getattr(shard, "_path", None):
+        vars(shard).pop("_value", None)
+    return bits
+
+
 @dataclass(frozen=True)
 class BigramModel:
-    """The filter, and the mean count of the words and of the pairs of each level (0 for level 0)."""
+    """The filter in shards of ``shard_segments`` segments, and the mean count of the words and of the pairs of each level (0 for level 0)."""
 
-    bits: np.ndarray
+    shards: list[Broadcast]
+    segments: int
+    shard_segments: int
     word_means: np.ndarray
     pair_means: np.ndarray
     tokens: int
@@ -74,74 +92,86 @@ class BigramModel:
     share: float
 
     def levels(self, grams: np.ndarray, most: int) -> np.ndarray:
-        """The level of each n-gram, by asking the filter until it says no."""
-        level = np.zeros(len(grams), dtype=np.int64)
-        open_ = np.arange(len(grams))
-        segments = len(self.bits) >> (_SEGMENT_BITS - 3)
-        for step in range(1, most):
-            at = _places(grams[open_], step, segments)
-            held = (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).all(axis=0)
-            open_ = open_[held]
-            if not len(open_):
-                break
-            level[open_] = step
-        return level
+        """The level of each n-gram, by asking its shard until it says no.
+
+        The shards are read one after another and not kept, so that memory does not grow with the filter.
+        """
+        own, place = np.unique(grams, return_inverse=True)
+        level = np.zeros(len(own), dtype=np.uint8)
+        segment = _segments(own, self.segments)
+        cuts = np.searchsorted(segment, np.arange(len(self.shards) + 1, dtype=np.uint64) * np.uint64(self.shard_segments))
+        for k, shard in enumerate(self.shards):
+            bits = _read(shard) if cuts[k] < cuts[k + 1] else None
+            for start in range(cuts[k], cuts[k + 1], _PROBED_AT_ONCE):
+                open_ = np.arange(start, min(start + _PROBED_AT_ONCE, cuts[k + 1]))
+                for step in range(1, most):
+                    at = _places(own[open_], step, segment[open_] - np.uint64(k * self.shard_segments))
+                    open_ = open_[(bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).all(axis=0)]
+                    if not len(open_):
+                        break
+                    level[open_] = step
+        return level[place]
 
     def log_probabilities(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """Base-10 logarithms of the probability of each word after the one before it."""
-        own, place = np.unique(words, return_inverse=True)
-        counts = self.word_means[self.levels(own, len(self.word_means))][place]
+        top = len(self.word_means) - 1, len(self.pair_means) - 1
+        levels = self.levels(np.concatenate([words, pairs]), max(top) + 1)
+        counts = self.word_means[np.minimum(levels[: len(words)], top[0])]
         before = np.concatenate([counts[-1:], counts[:-1]])
-        joint = np.minimum(self.pair_means[self.levels(pairs, len(self.pair_means))], before)
+        joint = np.minimum(self.pair_means[np.minimum(levels[len(words) :], top[1])], before)
         alone = (counts + _SMOOTHING) / (self.tokens + _SMOOTHING * (self.vocabulary + 1))
         return np.log10((1 - self.share) * alone + self.share * joint / np.maximum(before, 1))
 
 
-def fit_bigram_model(counts: DataFrame, share: float = 0.1, bits_per_entry: int = 10, max_bytes: int = 128 << 20) -> BigramModel:
+def fit_bigram_model(counts: DataFrame, share: float = 0.1, bits_per_entry: int = 10, shard_bytes: int = 16 << 20) -> BigramModel:
     """Put the counts of ``gram, n`` into a filter.
 
-    ``share`` is the weight of pairs beside single words.  The filter grows with the number of n-grams up to ``max_bytes``;
-    beyond, the lowest levels of pairs, then of words, make room, and their
-    probabilities come from the smoothing.
+    ``share`` is the weight of pairs beside single words.  The filter grows with
+    the number of n-grams and holds every level of all of them; it is cut into
+    shards of at most ``shard_bytes`` (one segment at least).
     """
     level = (F.floor(F.log2("n")) + 1).cast("int")
     graded = counts.select("gram", "n", level.alias("level"), (F.col("gram") % 2 != 0).alias("pair"))
     table = {(r.pair, r.level): (r.grams, r.total) for r in graded.groupBy("pair", "level").agg(F.count("*").alias("grams"), F.sum("n").alias("total")).collect()}
-    least = {True: 1, False: 1}
-
-    def entries(pair: bool) -> int:
-        return sum(level * grams for (p, level), (grams, _) in table.items() if p == pair and level >= least[pair])
-
-    while (entries(True) + entries(False)) * bits_per_entry > 8 * max_bytes:
-        least[entries(True) > 0] += 1
-    segments = max(1, -(-(entries(True) + entries(False)) * bits_per_entry >> _SEGMENT_BITS))
+    entries = sum(level * grams for (_, level), (grams, _) in table.items())
+    segments = max(1, -(-entries * bits_per_entry >> _SEGMENT_BITS))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled: dict[int, np.ndarray] = {}
         for batch in batches:
             grams, levels = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
             for step in range(1, int(levels.max(initial=0)) + 1):
-                at = np.unique(_places(grams[levels >= step], step, segments))
+                own = grams[levels >= step]
+                at = np.unique(_places(own, step, _segments(own, segments)))
                 segment, first = np.unique(at >> np.uint64(_SEGMENT_BITS), return_index=True)
-                for s, own in zip(segment.tolist(), np.split(at & np.uint64((1 << _SEGMENT_BITS) - 1), first[1:])):
-                    filled.setdefault(s, np.zeros(1 << _SEGMENT_BITS, dtype=bool))[own] = True
+                for s, inner in zip(segment.tolist(), np.split(at & np.uint64((1 << _SEGMENT_BITS) - 1), first[1:])):
+                    filled.setdefault(s, np.zeros(1 << _SEGMENT_BITS, dtype=bool))[inner] = True
         packed = [np.packbits(bits, bitorder="little").tobytes() for bits in filled.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(filled), pa.int64()), pa.array(packed, pa.binary())], ["segment", "bits"])
 
-    kept = graded.filter(F.col("level") >= F.when(F.col("pair"), least[True]).otherwise(least[False]))
-    segment = F.pmod(F.shiftrightunsigned("gram", 20), F.lit(segments))
-    bits = np.zeros(segments << (_SEGMENT_BITS - 3), dtype=np.uint8)
-    for row in kept.repartition(segment).select("gram", "level").mapInArrow(fill, "segment long, bits binary").collect():
-        start = row.segment << (_SEGMENT_BITS - 3)
-        bits[start : start + len(row.bits)] = np.frombuffer(row.bits, dtype=np.uint8)
+    segment = F.shiftrightunsigned(F.shiftrightunsigned("gram", 32) * F.lit(segments).cast("long"), 32)
+    filled = written(graded.repartition(segment).select("gram", "level").mapInArrow(fill, "segment long, bits binary"), "filter")
+    size = 1 << (_SEGMENT_BITS - 3)
+    shard_segments = max(1, min(segments, shard_bytes // size))
+    shards: list[Broadcast] = []
+    bits = np.zeros(shard_segments * size, dtype=np.uint8)
+    for row in filled.orderBy("segment").toLocalIterator(prefetchPartitions=True):
+        while row.segment >= (len(shards) + 1) * shard_segments:
+            shards.append(counts.sparkSession.sparkContext.broadcast(bits))
+            bits = np.zeros_like(bits)
+        start = (row.segment - len(shards) * shard_segments) * size
+        bits[start : start + size] = np.frombuffer(row.bits, dtype=np.uint8)
+    while len(shards) * shard_segments < segments:
+        shards.append(counts.sparkSession.sparkContext.broadcast(bits))
+        bits = np.zeros_like(bits)
 
     def means(pair: bool) -> np.ndarray:
-        top = max((level for p, level in table if p == pair and level >= least[pair]), default=0)
-        held = [table.get((pair, level), (0, 0)) if level >= least[pair] else (0, 0) for level in range(top + 1)]
+        top = max((level for p, level in table if p == pair), default=0)
+        held = [table.get((pair, level), (0, 0)) for level in range(top + 1)]
         return np.array([total / grams if grams else 0.0 for grams, total in held])
 
     words = [v for (pair, _), v in table.items() if not pair]
-    return BigramModel(bits, means(False), means(True), sum(total for _, total in words), sum(grams for grams, _ in words), share)
+    return BigramModel(shards, segments, shard_segments, means(False), means(True), sum(total for _, total in words), sum(grams for grams, _ in words), share)
 
 
 def score_texts(documents: DataFrame, counts: DataFrame, model: BigramModel, common_words: int = 1 << 19) -> DataFrame:
@@ -157,14 +187,28 @@ def score_texts(documents: DataFrame, counts: DataFrame, model: BigramModel, com
     """
     words = counts.filter("gram % 2 = 0")
     often = sorted((r.gram, r.n) for r in words.filter(F.col("n") > model.tokens / common_words).collect())
-    shared = documents.sparkSession.sparkContext.broadcast((model, np.array([g for g, _ in often], dtype=np.int64), np.array([n for _, n in often], dtype=np.int64)))
+    shared = documents.sparkSession.sparkContext.broadcast((np.array([g for g, _ in often], dtype=np.int64), np.array([n for _, n in often], dtype=np.int64)))
     total = model.tokens + _SMOOTHING * (model.vocabulary + 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, often, often_n = shared.value
-        row = TaskContext.get().partitionId() << 40
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        group, size = [], 0
         for batch in batches:
             for first, n, words, pairs, bounds in _grams(batch.column(1)):
+                group.append((batch.column(0).slice(first, n), batch.column(2).slice(first, n), words, pairs, bounds))
+                size += len(words)
+                if size >= _GROUP_WORDS:
+                    yield group
+                    group, size = [], 0
+        if group:
+            yield group
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often, often_n = shared.value
+        row = TaskContext.get().partitionId() << 40
+        for group in groups(batches):
+            chances = model.log_probabilities(np.concatenate([g[2] for g in group]), np.concatenate([g[3] for g in group]))
+            for (ids, held_out, words, _, bounds), chance in zip(group, np.split(chances, np.cumsum([len(g[2]) for g in group])[:-1])):
+                n = len(ids)
                 sums = lambda values: np.add.reduceat(values, bounds[:-1])
                 own = words.view(np.int64)
                 place = np.minimum(np.searchsorted(often, own), max(0, len(often) - 1))
@@ -174,8 +218,8 @@ def score_texts(documents: DataFrame, counts: DataFrame, model: BigramModel, com
                 rare = np.flatnonzero(~found)
                 rare_words = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds), pa.int32()), pa.array(own[rare]))
                 columns = [
-                    pa.array(np.arange(row, row + n)), batch.column(0).slice(first, n), batch.column(2).slice(first, n), pa.array(np.diff(bounds)), pa.array(sums(found.astype(np.int64))),
-                    pa.array(sums(logs)), pa.array(sums(model.log_probabilities(words, pairs))), rare_words,
+                    pa.array(np.arange(row, row + n)), ids, held_out, pa.array(np.diff(bounds)), pa.array(sums(found.astype(np.int64))),
+                    pa.array(sums(logs)), pa.array(sums(chance)), rare_words,
                 ]
                 row += n
                 yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "held_out", "n_tokens", "n_common", "common_score", "score", "rare"])
