@@ -243,7 +243,6 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-probability of every document under a model of nine tenths of them; ``held_out`` marks the rest."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    # Pairs seen once say little beside their words, and are most of all pairs.
-    counts = written(count_grams(documents.filter("not held_out")).filter("gram % 2 = 0 or n > 1"), "grams")
+    counts = written(count_grams(documents.filter("not held_out")), "grams")
     model = fit_bigram_model(counts)
     return score_texts(documents, counts, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
