@@ -3,13 +3,14 @@
 Strict patterns with checks (card checksum, address range, digit counts) always
 count.  Beside them, loose generators propose overlapping spans that look like
 numbers or addresses of a person.  Boosted trees weigh each candidate's format
-and surroundings; they learn from the corpus itself, where candidates that the
-strict patterns confirm are the positives.  Those above a threshold calibrated
-for precision are added.
+and surroundings; they learn from invented phone numbers, addresses and ordinary
+numbers that are set into pieces of the corpus.  Those above a threshold
+calibrated for precision are added.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,6 +38,32 @@ _NUMBER = re.compile(r"[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}")
 _GROUP = re.compile(r"[0-9]+(?:[./-][0-9]+){2,}")
 _ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+\x20?(?:@|[(\[](?:at|AT)[)\]])\x20?[A-Za-z0-9-]+(?:\x20?(?:\.|[(\[](?:dot|DOT)[)\]])\x20?[A-Za-z0-9-]+)+")
 
+_CUE = re.compile(r"\b(?:call|cell|contact|fax|mobile|phone|reach|tel|telephone|text|whatsapp)\b[^\n0-9]{0,12}$", re.I)
+
+#: Formats of invented examples; every # is a digit, every ~ a digit from 1 on.
+_PHONE_FORMATS = [
+    "(~##) ###-####", "(~##)###-####", "~##-###-####", "~##.###.####", "~## ### ####", "(0##) #### ####", "0## #### ####", "0#### ######", "(0####) ######",
+    "0###/#######", "0## / #######", "0# ## ## ## ##", "0#.##.##.##.##", "0##-####-####", "(0##) ###-####", "0### ### ###", "~## ## ## ##",
+]
+_ORDINARY_FORMATS = [
+    "~###-0~-1#", "~###-1#-2#", "1#/0~/~###", "2#.1#.~###", "~###/0~/2#", "~###0~1#", "~###-~###", "~### ~### ~###", "~.#.#", "~#.~.#", "~.##.~", "~ ### ###", "~# ### ###", "~## ### ###",
+    "~.###.###", "~##.###.###", "~.#######", "~#.######", "978-~-##-######-#", "97~##########", "~-~-~", "~ ~ ~ ~# ~# ~# ~#", "~######", "~#######", "~########", "~#########", "~###########",
+    "~#############", "~###############", "~###############", "~##################", "~### #### #### ####", "~###############  ~###############", "~###-0~-1# 1#.##",
+]
+_ORDINARY_ADDRESSES = ["{} @ ~.##", "{} @ ~#.#", "{} (at) ~.#", "{} @~##.##"]
+
+
+def _invented(rng: random.Random) -> tuple[bool, str]:
+    """Whether it is personal, and a phone number, an address written out, or an ordinary number."""
+    word = lambda: "".join(rng.choices("abcdefghijklmnoprstuvwyz", k=rng.randint(3, 9)))
+    kind = rng.random()
+    if kind < 0.15:
+        at, dot = rng.choice(["(at)", " (at) ", "[at]", " [at] ", " @ "]), rng.choice([".", "(dot)", " (dot) "])
+        name = rng.choice([word(), f"{word()}.{word()}", f"{word()}{rng.randint(1, 99)}"])
+        return True, name + at + dot.join([word()] * rng.choice([1, 1, 2]) + [rng.choice(["com", "org", "net", "de", "example", "info"])])
+    form = rng.choice(_PHONE_FORMATS if kind < 0.5 else _ORDINARY_ADDRESSES if kind < 0.55 else _ORDINARY_FORMATS).format(word())
+    return kind < 0.5, re.sub("[#~]", lambda m: str(rng.randint(m[0] == "~", 9)), form)
+
 
 def passes_luhn(digits: str) -> bool:
     """The checksum of payment card numbers."""
@@ -80,6 +107,11 @@ def span_features(text: str, kind: str, start: int, end: int) -> list[float]:
         len(groups),
         max(map(len, groups), default=0),
         len(groups[0]) if groups else 0,
+        len(groups[-1]) if groups else 0,
+        min(map(len, groups), default=0),
+        span.lstrip("(")[0] == "0",
+        span[-1].isdigit(),
+        bool(_CUE.search(text[max(0, start - 24) : start])),
         *(span.count(sign) for sign in " -./(@"),
         span[0] == "+",
         before[-1:].isalnum(),
@@ -112,26 +144,30 @@ class SpanModel:
         return chosen
 
 
-def fit_span_model(documents: DataFrame, max_documents: int = 40_000, max_candidates: int = 20_000, precision: float = 0.99) -> SpanModel:
-    """Fit the trees on the candidates of about ``max_documents`` documents.
+def fit_span_model(documents: DataFrame, max_documents: int = 4_000, n_examples: int = 12_000, precision: float = 0.99) -> SpanModel:
+    """Fit the trees on invented examples in pieces of about ``max_documents`` documents.
 
-    A candidate is positive if a strict pattern confirms part of it.  The
-    threshold is the lowest at which a held-out third of the candidates reaches
-    ``precision``; if none does, nothing is added.
+    A candidate is positive if it is exactly an invented phone number or
+    address; parts of these, and ordinary numbers, are negative.  What the
+    corpus itself holds is not judged.  The threshold is the lowest at which a
+    held-out third of the candidates reaches ``precision``; if none does,
+    nothing is added.
     """
-
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text in batch.column(0).to_pylist():
-                strict = strict_spans(text)
-                rows += [[float(any(c[1] < e and s < c[2] for _, s, e in strict)), *map(float, span_features(text, *c))] for c in candidates(text)]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["values"])
-
     total = documents.count()
     sample = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < 1_000_003 * min(1.0, max_documents / max(1, total)))
-    rows = sample.select("text").dropna().mapInArrow(examples, "values array<double>").limit(max_candidates).collect()
-    table = np.array(sorted(r["values"] for r in rows), dtype=float).reshape(len(rows), -1) if rows else np.zeros((0, 20))
+    place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - 80, F.lit(1))).cast("int") + 1
+    pieces = sorted(r.piece for r in sample.select(F.substring("text", place, F.lit(80)).alias("piece")).dropna().limit(2 * max_documents).collect()) or [""]
+    rng, rows = random.Random(7), []
+    for _ in range(n_examples):
+        before, _, after = rng.choice(pieces).partition(" ")
+        personal, item = _invented(rng)
+        cue = rng.choice(["call ", "Phone: ", "tel. ", "contact me: ", "mobile "]) if rng.random() < (0.3 if personal else 0.02) else ""
+        start = len(before) + 1 + len(cue)
+        text = f"{before} {cue}{item}{rng.choice(['', '', '.', ','])} {after}"
+        for c in candidates(text):
+            if c[1] < start + len(item) and start < c[2]:
+                rows.append([float(personal and c[1:] == (start, start + len(item))), *map(float, span_features(text, *c))])
+    table = np.array(rows)
     x, y = table[:, 1:], table[:, 0]
     held = np.arange(len(y)) % 3 == 0
     trees = fit_boosted_trees(x[~held], y[~held])
