@@ -2,8 +2,8 @@
 
 Pages of one host that lie close together by URL path share their template.  The
 text lines of a page and of its nearest neighbour are aligned by their longest
-common subsequence, and what they share is deleted, unless the page marks it as
-its article: copies of an article keep their text.  Elements that never hold
+common subsequence, and what they share is deleted, inside a marked article too.
+Only copies of an article keep what they share of it.  Elements that never hold
 main text (menus, forms, adverts, comments and the like) go by their names.
 """
 
@@ -109,10 +109,22 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return shared
 
 
-def main_text(lines: list[Line], neighbour: list[Line] | None) -> str:
-    """A page's main text, given the lines of its nearest neighbour."""
-    shared = shared_lines([line for line, _, _ in lines], [line for line, _, _ in neighbour]) if neighbour else set()
-    rest = [line for i, line in enumerate(lines) if line[1] and (line[2] or i not in shared)]
+def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
+    """A page's main text, given the lines of its neighbours, the nearest first.
+
+    What a page shares with its neighbour is deleted, also inside the marked
+    article.  A neighbour that has most of the article's text is a copy of it:
+    the next one decides, and if all are copies, the article stays whole.
+    """
+    article = {i: len(text) for i, (text, main, marked) in enumerate(lines) if main and marked}
+    shared: set[int] = set()
+    for k, neighbour in enumerate(neighbours):
+        found = shared_lines([line for line, _, _ in lines], [line for line, _, _ in neighbour])
+        if 2 * sum(article.get(i, 0) for i in found) <= sum(article.values()):
+            shared = found
+            break
+        shared = shared if k else found - article.keys()
+    rest = [line for i, line in enumerate(lines) if line[1] and i not in shared]
     marked = [line for line in rest if line[2]]
     return "\n\n".join(text for text, _, _ in marked or rest)
 
@@ -122,7 +134,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The nearest neighbour is the page before or after in the order of URL
     paths within the host, whichever shares more of the path, passing over exact
-    copies.  Null or empty html gives an empty text; a null URL has no
+    copies, and copies of a marked article if the other page is none.  Null or empty html gives an empty text; a null URL has no
     neighbour.  Repeated rows are answered each; an empty table gives no rows.
     """
 
@@ -133,8 +145,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         def result(after: tuple | None) -> pa.RecordBatch:
             host, path, lines, rows = current
             near = [p for p in (before, after) if p and host is not None and p[0] == host]
-            nearest = max(near, key=lambda p: len(os.path.commonprefix([p[1], path])), default=None)
-            text = main_text(lines, nearest and nearest[2])
+            near.sort(key=lambda p: -len(os.path.commonprefix([p[1], path])))
+            text = main_text(lines, [p[2] for p in near])
             ids, urls = zip(*rows)
             return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array([text] * len(ids)), pa.array([len(text)] * len(ids), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
