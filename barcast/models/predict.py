@@ -1,8 +1,7 @@
 """Forecasting pipelines built on the automatic seasonal ARIMA.
 
-Each function composes the JVM-side preparation (padding, row minimums,
-null removal, indexing) with the two Python stages of
-:mod:`barcast.models.arima`, all partitioned by ticker.
+Each function composes the preparation (padding, row minimums, null removal,
+indexing) with the fit and forecast of :mod:`barcast.models.arima`.
 """
 
 from __future__ import annotations

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.models import arima, predict
 from barcast.models.series import model_series
 from barcast.operators import invest
 from barcast.plans.inputs import load_bars, load_close_bars, load_quote_bars
+from barcast.sources.tables import stored
 
 HORIZON = 30
 PERIOD = 7
@@ -36,7 +38,9 @@ def fit_arima_given_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_differencing_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arima.choose_differencing(model_series(load_bars(spark, data_dir), 30), PERIOD)
+    """Seasonal and ordinary differences that the automatic model takes, with the statistics that decide."""
+    found = arima.choose_differencing(model_series(load_bars(spark, data_dir), 30), PERIOD)
+    return found.select("ticker", F.col("n").alias("n_obs"), F.lit(PERIOD).alias("period"), "seasonal_strength", "sd", "unit_root_stat", "d")
 
 
 def screen_top_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +83,5 @@ def model_summary_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_accuracy_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample error measures of the automatic model per ticker."""
-    return arima.training_accuracy(predict.fit_prices(load_bars(spark, data_dir), PERIOD, pad=False))
+    series = stored(predict.arima_series(load_bars(spark, data_dir), pad=False), "series")
+    return arima.training_accuracy(series, arima.fit_arima(series, PERIOD), PERIOD)

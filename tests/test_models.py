@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.models import arima_core as core
 from barcast.models.additive import fit_additive, forecast_additive
-from barcast.models.arima import choose_differencing, fit_arima, model_summary
+from barcast.models.arima import choose_differencing, fit_arima, forecast_arima, model_summary
+from barcast.models.lagged_sums import stable
 from barcast.models.predict import predict_prices, screen_top_stocks
 from barcast.models import drift
 from barcast.operators import history
@@ -30,70 +31,98 @@ def _ar1(n, phi, rng):
     return x[200:] + 50.0
 
 
-def test_constant_series_gives_flat_zero_width_forecast():
-    y = np.full(60, 50.0)
-    fit = core.auto_arima(y)
-    mean, se = core.forecast(y, fit, 10)
-    assert np.allclose(mean, 50.0) and np.allclose(se, 0.0)
-
-
-def test_straight_line_continues():
-    y = 10.0 + 2.0 * np.arange(60)
-    fit = core.auto_arima(y)
-    assert (fit.spec.d, fit.spec.constant) == (1, True)
-    mean, _ = core.forecast(y, fit, 3)
-    assert np.allclose(mean, [130.0, 132.0, 134.0])
-
-
-def test_random_walks_take_one_difference_and_bounds_cover():
-    d_ones, inside, total = 0, 0, 0
-    for _ in range(12):
-        path = np.cumsum(RNG.normal(size=530)) + 200.0
-        y, future = path[:500], path[500:]
-        fit = core.auto_arima(y, 7)
-        d_ones += fit.spec.d == 1
-        mean, se = core.forecast(y, fit, 30)
-        inside += int(np.sum(np.abs(future - mean) <= 1.959963984540054 * se))
-        total += 30
-    assert d_ones >= 10
-    assert 0.8 <= inside / total <= 1.0
-
-
-@pytest.mark.parametrize("kind,true", [("ar", 0.7), ("ma", 0.5)])
-def test_fixed_order_estimates(kind, true):
-    hits = 0
-    for _ in range(10):
-        if kind == "ar":
-            y = _ar1(500, true, RNG)
-            fit = core.fit_css(y, core.Spec(1, 0, 0, 0, 0, 0, 1, True))
-            est = fit.phi[0]
-        else:
-            e = RNG.normal(size=501)
-            y = e[1:] + true * e[:-1] + 10.0
-            fit = core.fit_css(y, core.Spec(0, 0, 1, 0, 0, 0, 1, True))
-            est = fit.theta[0]
-        hits += abs(est - true) <= 0.1
-    assert hits >= 9
-
-
-def test_weekly_cycle_takes_seasonal_difference():
-    hits = 0
-    for _ in range(6):
-        t = np.arange(140)
-        y = 50 + 10 * np.sin(2 * np.pi * t / 7) + RNG.normal(size=140)
-        fit = core.auto_arima(y, 7)
-        mean, _ = core.forecast(y, fit, 14)
-        truth = 50 + 10 * np.sin(2 * np.pi * np.arange(140, 154) / 7)
-        hits += fit.spec.sd == 1 and np.max(np.abs(mean - truth)) < 4
-    assert hits >= 5
-
-
-def test_yearly_period_is_bounded_and_short_series_not_differenced():
-    t = np.arange(1100)
-    y = 100 + 20 * np.sin(2 * np.pi * t / 365) + RNG.normal(size=1100)
-    assert core.choose_differences(y[:400], 365)[1] == 0
-    fit = core.auto_arima(y, 365)
-    assert fit is not None and fit.spec.sd == 1
+def _series(spark, named):
+    """A model series from ``{name: values}``, one value a day."""
+    rows = [(name, t, dt.date(2020, 1, 1) + dt.timedelta(days=t), float(v)) for name, values in named.items() for t, v in enumerate(values, 1)]
+    return spark.createDataFrame(rows, "ticker string, t int, date date, price double").repartition(4)
+
+
+def _forecasts(models, horizon):
+    found = {}
+    for r in forecast_arima(models, horizon).orderBy("ticker", "step").collect():
+        found.setdefault(r.ticker, []).append(r)
+    return found
+
+
+def test_flat_straight_and_short_series(spark):
+    line = 10.0 + 2.0 * np.arange(60)
+    named = {"flat": np.full(60, 50.0), "line": line, "parabola": np.arange(60.0) ** 2, "few": np.arange(6.0), "one": [3.0]}
+    models = fit_arima(_series(spark, named), 7)
+    status = {r.ticker: r.status for r in models.collect()}
+    assert status == {"flat": "ok", "line": "ok", "parabola": "ok", "few": "insufficient_data", "one": "insufficient_data"}
+    found = _forecasts(models, 3)
+    assert all((r.predicted, r.lower_95, r.upper_95) == pytest.approx((50.0,) * 3) for r in found["flat"])
+    assert [r.predicted for r in found["line"]] == pytest.approx([130.0, 132.0, 134.0])
+    # Two differences leave no constant: the last slope goes on.
+    assert [r.predicted for r in found["parabola"]] == pytest.approx([3598.0, 3715.0, 3832.0])
+
+
+def test_random_walks_take_one_difference_and_bounds_cover(spark):
+    paths = {f"walk{i}": np.cumsum(RNG.normal(size=530)) + 200.0 for i in range(20)}
+    models = fit_arima(_series(spark, {k: v[:500] for k, v in paths.items()}), 7)
+    assert sum(r.d == 1 for r in models.collect()) >= 17
+    inside = [r.lower_95 <= paths[name][499 + r.step] <= r.upper_95 for name, rows in _forecasts(models, 30).items() for r in rows]
+    assert len(inside) == 600 and 0.8 <= np.mean(inside) <= 1.0
+
+
+def test_known_models_are_recovered(spark):
+    shocks = {i: RNG.normal(size=501) for i in range(10)}
+    moving = {f"ma{i}": e[1:] + 0.5 * e[:-1] + 10.0 for i, e in shocks.items()}
+    own = {f"ar{i}": _ar1(500, 0.7, RNG) for i in range(10)}
+    for named, order, true in ((own, (1, 0, 0), 0.7), (moving, (0, 0, 1), 0.5)):
+        series = _series(spark, named)
+        given = [r.coefs[1].estimate for r in fit_arima(series, order=order).collect()]
+        assert sum(abs(x - true) <= 0.1 for x in given) >= 9
+        chosen = fit_arima(series, 7).collect()
+        assert sum(r.d == 0 and r.sd == 0 for r in chosen) >= 9
+        # An automatic choice may take other terms, but its errors are as small as the true model's.
+        assert all(0.8 < r.sigma2 < 1.25 for r in chosen)
+
+
+def test_estimates_equal_direct_least_squares(spark):
+    y = _ar1(80, 0.5, RNG)
+    fit = fit_arima(_series(spark, {"y": y}), order=(2, 0, 0)).first()
+    x = np.stack([np.ones(78), y[1:-1], y[:-2]], axis=1)
+    direct, rss = np.linalg.lstsq(x, y[2:], rcond=None)[:2]
+    estimates = {c.term: c.estimate for c in fit.coefs}
+    assert [estimates["ar1"], estimates["ar2"]] == pytest.approx(direct[1:], rel=1e-6)
+    assert fit.sigma2 == pytest.approx(rss[0] / 75, rel=1e-6)
+    errors = fit.sigma2 * np.linalg.inv(x.T @ x)
+    assert fit.coefs[1].std_error == pytest.approx(errors[1, 1] ** 0.5, rel=1e-6)
+
+
+def test_forecast_continues_by_hand(spark):
+    y = [float(v) for v in RNG.normal(size=60).cumsum() + 50]
+    models = fit_arima(_series(spark, {"y": y}), 7, order=(1, 1, 0), seasonal_order=(1, 0, 0), constant=True)
+    c, a, s = (x.estimate for x in models.first().coefs)
+    steps = list(np.diff(y))
+    for _ in range(9):
+        steps.append(c + a * steps[-1] + s * steps[-7])
+    found = _forecasts(models, 9)["y"]
+    assert [r.predicted for r in found] == pytest.approx(y[-1] + np.cumsum(steps[-9:]), rel=1e-8)
+    spread = [(r.upper_95 - r.predicted) / 1.959963984540054 / models.first().sigma2**0.5 for r in found[:3]]
+    effects = np.cumsum([1, a, a * a])
+    assert spread == pytest.approx(np.sqrt(np.cumsum(effects**2)), rel=1e-8)
+
+
+def test_weekly_and_yearly_cycles_take_a_seasonal_difference(spark):
+    t = np.arange(154)
+    weekly = {f"w{i}": 50 + 10 * np.sin(2 * np.pi * t[:140] / 7) + RNG.normal(size=140) for i in range(6)}
+    models = fit_arima(_series(spark, weekly), 7)
+    assert all(r.sd == 1 for r in models.collect())
+    truth = 50 + 10 * np.sin(2 * np.pi * t[140:] / 7)
+    assert all(np.abs([r.predicted for r in rows] - truth).max() < 4 for rows in _forecasts(models, 14).values())
+    year = 100 + 20 * np.sin(2 * np.pi * np.arange(1100) / 365) + RNG.normal(size=1100)
+    found = {r.ticker: r for r in fit_arima(_series(spark, {"long": year, "short": year[:400]}), 365).collect()}
+    assert found["long"].sd == 1 and found["short"].sd == 0 and found["short"].status == "ok"
+
+
+def test_stability_equals_the_roots():
+    for _ in range(200):
+        c = RNG.normal(size=4) * 0.6
+        roots = np.roots(np.concatenate([[1], -c]))
+        if abs(np.abs(roots).max() - 1) > 1e-6:
+            assert stable(c[None], 1.0)[0] == (np.abs(roots).max() < 1)
 
 
 def test_additive_recovers_trend_change_and_weekly_cycle():
@@ -181,36 +210,12 @@ def test_training_accuracy_of_fixed_drift_matches_closed_form(spark):
     from barcast.models.series import model_series
 
     bars = load_bars(spark, data_dir("odd"))
-    models = fit_arima(model_series(bars, 30), 7, order=(0, 1, 0), constant=True)
-    got = {r.ticker: r for r in training_accuracy(models).collect()}
+    series = model_series(bars, 30)
+    models = fit_arima(series, 7, order=(0, 1, 0), constant=True)
+    got = {r.ticker: r for r in training_accuracy(series, models, 7).collect()}
     ref = {r.ticker: r for r in drift.training_accuracy_drift(bars).collect()}
     assert set(got) == set(ref) and got
     for t, r in ref.items():
         for col in ("me", "rmse", "mae", "mpe", "mape", "mase", "acf1"):
             a, b = getattr(got[t], col), getattr(r, col)
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-5, abs=1e-6), (t, col, a, b)
-
-
-def test_exact_likelihood_matches_dense_gaussian():
-    y = _ar1(60, 0.6, RNG)
-    fit = core.refit_exact(y, core.fit_css(y, core.Spec(1, 0, 0, 0, 0, 0, 1, True)))
-    phi, mu = float(fit.phi[0]), fit.mu
-    n = len(y)
-    lags = np.abs(np.subtract.outer(np.arange(n), np.arange(n)))
-    corr = phi ** lags / (1.0 - phi * phi)
-    z = y - mu
-    quad = float(z @ np.linalg.solve(corr, z))
-    sigma2 = quad / n
-    dense = -0.5 * (n * (np.log(2 * np.pi * sigma2) + 1.0) + np.linalg.slogdet(corr)[1])
-    assert fit.loglik == pytest.approx(dense, rel=1e-8)
-    assert abs(phi - 0.6) < 0.25
-
-
-def test_exact_refit_of_ma1_is_close():
-    hits = 0
-    for _ in range(6):
-        e = RNG.normal(size=401)
-        y = e[1:] + 0.5 * e[:-1] + 10.0
-        fit = core.refit_exact(y, core.fit_css(y, core.Spec(0, 0, 1, 0, 0, 0, 1, True)))
-        hits += abs(fit.theta[0] - 0.5) <= 0.1
-    assert hits >= 5
