@@ -36,6 +36,8 @@ INNOVATION_LAGS = 8
 SEASONAL_STRENGTH = 0.64
 #: 5 % point of the Dickey-Fuller t statistic with a constant; a series below it has no unit root.
 UNIT_ROOT_5_PERCENT = -2.86
+#: Penalties of a given order's coefficients, tried in turn until the model is stable.
+PENALTIES = [0.0, *(10.0**x for x in range(-4, 5))]
 
 _DECISIONS = "n int, seasonal_strength double, sd int, level double, unit_root_stat double, d int, innovation_weights array<double>"
 _MODEL = (
@@ -197,15 +199,19 @@ def _polynomial(weights: np.ndarray, period: int) -> np.ndarray:
 
 
 def _select(gram: np.ndarray, d: np.ndarray, seasonal: np.ndarray, period: int, candidates: list[tuple[int, int, int, int, bool]], given: bool) -> dict[str, np.ndarray]:
-    """The candidate with the least AICc for each series; ``gram`` holds sums over ``1, lags, w``."""
+    """The candidate with the least AICc for each series; ``gram`` holds sums over ``1, lags, w``.
+
+    Unstable candidates are passed over; a ``given`` one is estimated again under
+    growing penalties until it is stable.
+    """
     n, target = gram[:, 0, 0], gram.shape[1] - 1
     least = 1e-14 * (1 + gram[:, target, target])
     out = {"choice": np.full(len(gram), -1), "aicc": np.full(len(gram), np.inf), "rss": np.zeros(len(gram)), "weights": np.zeros((len(gram), target)), "errors": np.zeros((len(gram), target))}
     half = (target - 1) // 2
-    for i, candidate in enumerate(candidates):
-        p, q, sp, sq, constant = candidate
-        terms = _terms(candidate, period)
-        found, rss, inverse = regress(gram, target, terms)
+    for i, penalty in [(i, x) for i in range(len(candidates)) for x in (PENALTIES if given else PENALTIES[:1])]:
+        p, q, sp, sq, constant = candidates[i]
+        terms = _terms(candidates[i], period)
+        found, rss, inverse = regress(gram, target, terms, penalty)
         score = corrected_aic(rss, least, n, len(terms))
         weights = np.zeros((len(gram), target))
         weights[:, terms] = found
@@ -233,7 +239,7 @@ def fit_arima(
     """Selects (or, with ``order``, only estimates) a seasonal ARIMA for each key of ``series`` (``keys..., t, date, price[, is_synthetic]``).
 
     ``status`` is 'ok', 'insufficient_data' (too few values for any candidate)
-    or 'fit_failed' (the given order came out unstable).  Information criteria
+    or 'fit_failed' (no stable model).  Information criteria
     are over the rows that all candidates share.  ``weights`` and the recent
     prices and innovations are what :func:`forecast_arima` continues from.
     """

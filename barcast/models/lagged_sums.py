@@ -28,10 +28,11 @@ def product_sums(rows: DataFrame, values: Sequence[Column], valid: Column, keys:
     return matrix.agg(F.sort_array(F.collect_list(F.struct("i", "sums"))).getField("sums").alias("sums"))
 
 
-def regress(sums: np.ndarray, target: int, terms: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def regress(sums: np.ndarray, target: int, terms: Sequence[int], penalty: float = 0.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Coefficients of ``terms``, residual sums of squares and the inverted systems.
 
-    A term without variance gets the coefficient 0.
+    A term without variance gets the coefficient 0.  ``penalty`` draws all
+    coefficients but the constant's, term 0, towards 0.
     """
     total = sums[:, target, target]
     if not len(terms):
@@ -39,7 +40,7 @@ def regress(sums: np.ndarray, target: int, terms: Sequence[int]) -> tuple[np.nda
     system = sums[:, terms][:, :, terms]
     size = np.sqrt(np.einsum("bii->bi", system))
     size = np.where(size > 0, size, 1.0)
-    scaled = system / (size[:, :, None] * size[:, None, :]) + 1e-12 * np.eye(len(terms))
+    scaled = system / (size[:, :, None] * size[:, None, :]) + np.diag([penalty * (t > 0) + 1e-12 for t in terms])
     inverse = np.linalg.inv(scaled + np.eye(len(terms)) * (np.einsum("bii->bi", system) == 0)[:, None, :])
     inverse = inverse / (size[:, :, None] * size[:, None, :])
     right = sums[:, terms, target]

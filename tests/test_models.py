@@ -117,6 +117,12 @@ def test_weekly_and_yearly_cycles_take_a_seasonal_difference(spark):
     assert found["long"].sd == 1 and found["short"].sd == 0 and found["short"].status == "ok"
 
 
+def test_a_given_order_is_fitted_even_where_its_terms_cancel(spark):
+    walks = {f"walk{i}": RNG.normal(size=120).cumsum() + 100 for i in range(30)}
+    models = fit_arima(_series(spark, walks), 7, order=(1, 1, 1), seasonal_order=(0, 0, 1)).collect()
+    assert all(r.status == "ok" and r.model == "ARIMA(1,1,1)(0,0,1)[7] with constant" for r in models)
+
+
 def test_stability_equals_the_roots():
     for _ in range(200):
         c = RNG.normal(size=4) * 0.6
