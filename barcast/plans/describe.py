@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barcast.functions.labels import count_label, money_label, percent_label, signed_percent_label
-from barcast.operators import history, stats
+from barcast.operators import gaps, history, stats
 from barcast.plans.inputs import load_bars, load_quote_bars
+from barcast.sources.actions import adjust_bars
 from barcast.sources.tables import read_table
 
 
@@ -89,6 +90,16 @@ def source_close_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.source_close_mismatch(load_bars(spark, data_dir), load_quote_bars(spark, data_dir))
 
 
+def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of market days that a ticker skips, such as suspensions."""
+    return gaps.trading_gaps(load_bars(spark, data_dir))
+
+
+def adjust_exchange_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated bars restated for later splits and bonus issues."""
+    return adjust_bars(load_bars(spark, data_dir), read_table(spark, data_dir, "corporate_actions"))
+
+
 def approx_close_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.approx_close_percentiles(load_bars(spark, data_dir))
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.models import drift, summaries
+from barcast.models import arima, calibration, drift, summaries
+from barcast.models.series import index_closes
 from barcast.operators import invest, padding, stats
 from barcast.plans.inputs import load_bars
+from barcast.sources.actions import adjusted_quotes
+from barcast.sources.tables import read_table, stored
 
 AMOUNT = 10000.0
 HORIZON = 30
@@ -45,6 +48,24 @@ def holdout_accuracy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.holdout_accuracy_drift(load_bars(spark, data_dir))
 
 
+def forecast_calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and coverage of past drift forecasts by step, over every ticker and starting day."""
+    return calibration.forecast_calibration_drift(load_bars(spark, data_dir), HORIZON)
+
+
+def adjusted_close_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split-adjusted quote closes forecast by drift and by an automatic non-seasonal ARIMA side by side."""
+    closes = adjusted_quotes(read_table(spark, data_dir, "quote_downloads"), read_table(spark, data_dir, "corporate_actions"))
+    closes = stored(closes, "adjusted_closes")
+    bounds = {c: f"drift_{c}" for c in ("predicted", "lower_95", "upper_95")}
+    by_drift = drift.predict_prices_drift(closes, HORIZON, min_rows=0).withColumnsRenamed(bounds)
+    automatic = arima.forecast_arima(arima.fit_arima(index_closes(closes), 1), HORIZON)
+    automatic = automatic.select("ticker", "step", *(F.col(c).alias(f"auto_{c}") for c in bounds))
+    return by_drift.join(automatic, ["ticker", "step"], "left").select(
+        "ticker", "step", "date", "last_price", *bounds.values(), *(f"auto_{c}" for c in bounds)
+    )
+
+
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = load_bars(spark, data_dir)
     return summaries.history_with_forecast(bars, drift.predict_prices_drift(bars, HORIZON))

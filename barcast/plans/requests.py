@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.operators import request_log
 from barcast.operators import requests as req
 from barcast.plans.inputs import load_bars
 from barcast.session import fresh_dir
@@ -43,3 +44,9 @@ def request_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_requests_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     validated, bars = _validated(spark, data_dir)
     return req.screen_requests_drift(validated, bars)
+
+
+def answer_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the whole log; answers and rejected requests are written to a new folder below the checkpoint root."""
+    requests = read_table(spark, data_dir, "analysis_requests")
+    return request_log.answer_request_log(requests, load_bars(spark, data_dir), fresh_dir(spark, "request_answers"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.operators import screen
+from barcast.operators import screen, screen_fixed
 from barcast.plans.inputs import load_bars
 
 
@@ -22,3 +22,8 @@ def screen_summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_screen_backtest_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen.monthly_screen_backtest_drift(load_bars(spark, data_dir))
+
+
+def screen_top_stocks_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screen with ARIMA(1,1,0) with drift for every candidate."""
+    return screen_fixed.screen_top_stocks_fixed(load_bars(spark, data_dir))

@@ -19,7 +19,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TABLES = ["exchange_bars", "quote_downloads", "symbol_listing", "close_history", "analysis_requests"]
+TABLES = ["exchange_bars", "quote_downloads", "symbol_listing", "close_history", "analysis_requests", "corporate_actions"]
 
 
 def data_root() -> str:
