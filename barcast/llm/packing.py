@@ -14,12 +14,14 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,17 +37,28 @@ _ARROW = pa.schema(
 #: The vocabulary's split rule: contractions, then letters, digits or other signs with at most one space before them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space too long for the split rule's engine, which runs out of stack at about a million characters.
+_LONG_SPACE = re.compile(r"(?<!\s)\s{20000}")
+
 
 def token_encoder(path: str, special_tokens: dict[str, int]) -> Callable[[str], bytes]:
     """Encodes a text to packed little-endian 32-bit ids, by the byte ranks in the file ``path``.
 
-    The strings of ``special_tokens`` become their ids wherever they occur.
+    The strings of ``special_tokens`` become their ids wherever they occur.  Texts
+    with very long white space are encoded by the ``.json`` file beside ``path``,
+    which holds the same vocabulary: slower, but safe.
     """
+    slow = []
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special_tokens)
 
     def encode(text: str) -> bytes:
+        if _LONG_SPACE.search(text):
+            if not slow:
+                slow.append(tokenizers.Tokenizer.from_file(os.path.splitext(path)[0] + ".json"))
+                slow[0].encode_special_tokens = not special_tokens
+            return array("I", slow[0].encode(text, add_special_tokens=False).ids).tobytes()
         plain = not any(token in text for token in special_tokens)
         ids = encoding.encode_ordinary(text) if plain else encoding.encode(text, allowed_special="all")
         return array("I", ids).tobytes()

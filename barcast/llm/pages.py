@@ -2,8 +2,8 @@
 
 Pages of one host that lie close together by URL path share their template.  The
 text lines of a page and of its nearest neighbour are aligned by their longest
-common subsequence, and what they share is deleted, inside a marked article too.
-Only copies of an article keep what they share of it.  Elements that never hold
+common subsequence, and what they share is deleted; inside a marked article,
+only if it recurs on most pages around.  Elements that never hold
 main text (menus, forms, adverts, comments and the like) go by their names.
 """
 
@@ -12,8 +12,11 @@ from __future__ import annotations
 import html
 import os
 import re
+from collections import deque
 from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +38,12 @@ _NOT_MAIN_WORDS = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPACE = re.compile(r"\s+")
 
+#: So many different pages on each side are looked at.
+AROUND = 4
+#: A line of an article must recur on so many of them at least to count as template.
+LEAST_RECURRING = 3
+_BATCH_CHARACTERS = 1 << 22
+
 Line = tuple[str, bool, bool]
 
 
@@ -85,84 +94,129 @@ def page_lines(source: str) -> list[Line]:
     return lines
 
 
+def _rows(a: list[int], b: list[int]) -> Iterator[int]:
+    """For each further item of ``a``, the places of ``b`` (as bits) where the common subsequence does not grow."""
+    places: dict[int, int] = {}
+    for j, item in enumerate(b):
+        places[item] = places.get(item, 0) | 1 << j
+    every = row = (1 << len(b)) - 1
+    for item in a:
+        hits = row & places.get(item, 0)
+        row = ((row + hits) | (row - hits)) & every
+        yield row
+
+
+def _growth(a: list[int], b: list[int]) -> np.ndarray:
+    """Length of the longest common subsequence of ``a`` with each beginning of ``b``."""
+    row = (1 << len(b)) - 1
+    for row in _rows(a, b):
+        pass
+    bits = np.unpackbits(np.frombuffer(row.to_bytes(len(b) // 8 + 1, "little"), dtype=np.uint8), bitorder="little")
+    return np.concatenate([[0], np.cumsum(1 - bits[: len(b)].astype(np.int64))])
+
+
+def common_subsequence(a: list[int], b: list[int], most_bits: int = 1 << 28) -> list[int]:
+    """The places in ``a`` of a longest common subsequence with ``b``; tables over ``most_bits`` are halved first."""
+    if len(a) > 1 and len(a) * len(b) > most_bits:
+        half = len(a) // 2
+        cut = int((_growth(a[:half], b) + _growth(a[half:][::-1], b[::-1])[::-1]).argmax())
+        return common_subsequence(a[:half], b[:cut], most_bits) + [half + i for i in common_subsequence(a[half:], b[cut:], most_bits)]
+    rows = list(_rows(a, b))
+    found, i, j = [], len(a) - 1, len(b) - 1
+    while i >= 0 and j >= 0:
+        if a[i] == b[j]:
+            found.append(i)
+            i, j = i - 1, j - 1
+        elif rows[i] >> j & 1:
+            j -= 1
+        else:
+            i -= 1
+    return found[::-1]
+
+
 def shared_lines(own: list[str], other: list[str]) -> set[int]:
     """The places in ``own`` of its longest common subsequence with ``other``."""
-    in_both = set(own) & set(other)
-    a, b = [i for i, line in enumerate(own) if line in in_both], [line for line in other if line in in_both]
-    shared: set[int] = set()
-    while a and b and own[a[0]] == b[0]:
-        shared.add(a.pop(0))
-        b.pop(0)
-    length = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in range(len(a) - 1, -1, -1):
-        for j in range(len(b) - 1, -1, -1):
-            length[i][j] = length[i + 1][j + 1] + 1 if own[a[i]] == b[j] else max(length[i + 1][j], length[i][j + 1])
-    i = j = 0
-    while i < len(a) and j < len(b):
-        if own[a[i]] == b[j]:
-            shared.add(a[i])
-            i, j = i + 1, j + 1
-        elif length[i + 1][j] >= length[i][j + 1]:
-            i += 1
-        else:
-            j += 1
-    return shared
+    numbers = {line: i for i, line in enumerate(set(own) & set(other))}
+    places = [i for i, line in enumerate(own) if line in numbers]
+    return {places[i] for i in common_subsequence([numbers[own[i]] for i in places], [numbers[line] for line in other if line in numbers])}
+
+
+@dataclass
+class Page:
+    """A page of a host, or several in a row with the same lines."""
+
+    host: str | None
+    path: str
+    lines: list[Line]
+    rows: list[tuple[int | None, str | None]]
+
+    def __post_init__(self) -> None:
+        self.texts = frozenset(text for text, _, _ in self.lines)
+        marked = {text: len(text) for text, main, article in self.lines if main and article}
+        self.body = marked or {text: len(text) for text, main, _ in self.lines if main}
+        #: Another page with more than this part of the body is a copy; without a marked article, the body includes the template.
+        self.copied = 0.5 if marked else 0.8
+
+    def is_copied_by(self, other: Page) -> bool:
+        return sum(n for text, n in self.body.items() if text in other.texts) > self.copied * sum(self.body.values())
 
 
-def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
-    """A page's main text, given the lines of its neighbours, the nearest first.
+def main_text(page: Page, around: list[Page]) -> str:
+    """A page's main text, given other pages of its host, the nearest first.
 
-    What a page shares with its neighbour is deleted, also inside the marked
-    article.  A neighbour that has most of the article's text is a copy of it:
-    the next one decides, and if all are copies, the article stays whole.
+    What the page shares with the nearest one that is no copy of it is deleted.
+    Inside a marked article a shared line must also recur on most pages around,
+    and on three at least, else it is a quotation or a common heading.
     """
-    article = {i: len(text) for i, (text, main, marked) in enumerate(lines) if main and marked}
-    shared: set[int] = set()
-    for k, neighbour in enumerate(neighbours):
-        found = shared_lines([line for line, _, _ in lines], [line for line, _, _ in neighbour])
-        if 2 * sum(article.get(i, 0) for i in found) <= sum(article.values()):
-            shared = found
-            break
-        shared = shared if k else found - article.keys()
-    rest = [line for i, line in enumerate(lines) if line[1] and i not in shared]
-    marked = [line for line in rest if line[2]]
-    return "\n\n".join(text for text, _, _ in marked or rest)
+    others = [other for other in around if not page.is_copied_by(other)]
+    shared = shared_lines([line[0] for line in page.lines], [line[0] for line in others[0].lines]) if others else set()
+    for i in list(shared):
+        text, _, article = page.lines[i]
+        recurs = sum(text in other.texts for other in others)
+        if article and (recurs < LEAST_RECURRING or 2 * recurs <= len(others)):
+            shared.remove(i)
+    rest = [line for i, line in enumerate(page.lines) if line[1] and i not in shared]
+    return "\n\n".join(text for text, _, _ in [line for line in rest if line[2]] or rest)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id, url, html``).
 
-    The nearest neighbour is the page before or after in the order of URL
-    paths within the host, whichever shares more of the path, passing over exact
-    copies, and copies of a marked article if the other page is none.  Null or empty html gives an empty text; a null URL has no
-    neighbour.  Repeated rows are answered each; an empty table gives no rows.
+    Pages are compared with those before and after them in the order of URL
+    paths within the host; the more of the path two share, the nearer they are.
+    Null or empty html gives an empty text; a null URL has no neighbours.
+    Repeated rows are answered each; an empty table gives no rows.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None  # the last page that differs from the current one
-        current: tuple | None = None  # host, path, lines and the rows that have them
+        window: deque[Page] = deque()
+        at = 0  # the first page of the window without a result
 
-        def result(after: tuple | None) -> pa.RecordBatch:
-            host, path, lines, rows = current
-            near = [p for p in (before, after) if p and host is not None and p[0] == host]
-            near.sort(key=lambda p: -len(os.path.commonprefix([p[1], path])))
-            text = main_text(lines, [p[2] for p in near])
-            ids, urls = zip(*rows)
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array([text] * len(ids)), pa.array([len(text)] * len(ids), pa.int64())], ["page_id", "url", "text", "n_chars"])
+        def result() -> Iterator[pa.RecordBatch]:
+            page = window[at]
+            around = [p for p in window if p is not page and page.host is not None and p.host == page.host]
+            text = main_text(page, sorted(around, key=lambda p: -len(os.path.commonprefix([p.path, page.path]))))
+            for i in range(0, len(page.rows), most := max(1, _BATCH_CHARACTERS // (len(text) + 1))):
+                ids, urls = zip(*page.rows[i : i + most])
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array([text] * len(ids)), pa.array([len(text)] * len(ids), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
         for batch in batches:
-            for page_id, url, source, host, path in zip(*(c for c in batch.columns)):
+            for page_id, url, source, host, path in zip(*batch.columns):
                 page_id, url, host, path = (x.as_py() for x in (page_id, url, host, path))
                 lines = page_lines(source.as_py() or "")
-                if current and current[0] == host and current[2] == lines:
-                    current[3].append((page_id, url))
+                if window and window[-1].host == host and window[-1].lines == lines:
+                    window[-1].rows.append((page_id, url))
                     continue
-                after = (host, path or "", lines, [(page_id, url)])
-                if current:
-                    yield result(after)
-                before, current = current, after
-        if current:
-            yield result(None)
+                window.append(Page(host, path or "", lines, [(page_id, url)]))
+                if len(window) - at > AROUND + 1:
+                    yield from result()
+                    at += 1
+                if at > AROUND:
+                    window.popleft()
+                    at -= 1
+        while at < len(window):
+            yield from result()
+            at += 1
 
     place = F.regexp_extract("url", r"^(?:[^/?#]*:)?//(?:www\.)?([^/?#]*)([^?#]*)", 1), F.regexp_extract("url", r"^(?:[^/?#]*:)?//([^/?#]*)([^?#]*)", 2)
     located = pages.select(F.col("page_id").cast("long"), "url", "html", place[0].alias("host"), place[1].alias("path"))

@@ -27,16 +27,18 @@ from barcast.llm.tables import read_table
 BASE_KINDS = ["email", "ip", "card", "phone"]
 ADDED_KINDS = ["number", "address"]
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_NAME_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+# Patterns that begin with a run begin where the run does, so that long runs are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 _NUMBER = re.compile(r"[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}")
-_GROUP = re.compile(r"[0-9]+(?:[./-][0-9]+){2,}")
-_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+\x20?(?:@|[(\[](?:at|AT)[)\]])\x20?[A-Za-z0-9-]+(?:\x20?(?:\.|[(\[](?:dot|DOT)[)\]])\x20?[A-Za-z0-9-]+)+")
+_GROUP = re.compile(r"(?<![0-9])[0-9]++(?:[./-][0-9]+){2,}")
+_ADDRESS = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?(?:@|[(\[](?:at|AT)[)\]])\x20?[A-Za-z0-9-]+(?:\x20?(?:\.|[(\[](?:dot|DOT)[)\]])\x20?[A-Za-z0-9-]+)+")
 
 _CUE = re.compile(r"\b(?:call|cell|contact|fax|mobile|phone|reach|tel|telephone|text|whatsapp)\b[^\n0-9]{0,12}$", re.I)
 
@@ -71,12 +73,26 @@ def passes_luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def email_spans(text: str) -> list[tuple[str, int, int]]:
+    """Addresses ``name@host.domain``, the leftmost first, each found from its sign outwards."""
+    found, last, sign = [], 0, text.find("@")
+    while sign >= 0:
+        start, domain = sign, _DOMAIN.match(text, sign + 1)
+        while domain and start > last and text[start - 1] in _NAME_CHARACTERS:
+            start -= 1
+        if start < sign:
+            last = domain.end()
+            found.append(("email", start, last))
+        sign = text.find("@", max(last, sign + 1))
+    return found
+
+
 def strict_spans(text: str) -> list[tuple[str, int, int]]:
     """Matches of the strict patterns that pass their checks; none overlap within a kind."""
-    found = [("email", *m.span()) for m in _EMAIL.finditer(text)] if "@" in text else []
+    found = email_spans(text)
     if not _DIGIT.search(text):
         return found
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = _NOT_DIGIT.sub("", m[0])
         if 14 <= len(digits) <= 19 and passes_luhn(digits):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.llm.packing import differencing_partition, fill_windows, pack_documents
+from barcast.llm.packing import differencing_partition, fill_windows, pack_documents, token_encoder
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 SCHEMA = "doc_id long, text string, ids string"
@@ -42,3 +42,12 @@ def test_pieces_give_back_every_document(spark):
         windows[r.sequence_id] = r.offset + len(r.ids) // 4
     assert max(windows.values()) <= 64
     assert pack_documents(documents.filter(F.lit(False)), RANKS).count() == 0
+
+
+@pytest.mark.skipif(not os.path.exists(RANKS), reason="needs the tokenizer files")
+def test_very_long_runs_are_encoded():
+    encode = token_encoder(RANKS, {})
+    reference = pytest.importorskip("tokenizers").Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
+    assert len(encode(" " * 1_000_000)) > 0 and len(encode("a" * 1_000_000)) > 0
+    text = "one" + " " * 30_000 + "two\n"
+    assert array("I", encode(text)).tolist() == reference.encode(text, add_special_tokens=False).ids
