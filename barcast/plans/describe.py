@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.functions.labels import count_label, money_label, percent_label, signed_percent_label
 from barcast.operators import gaps, history, stats
+from barcast.operators.risk import ticker_risk
 from barcast.plans.inputs import load_bars, load_quote_bars
 from barcast.sources.actions import adjust_bars
 from barcast.sources.tables import read_table
@@ -100,6 +101,11 @@ def adjust_exchange_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjust_bars(load_bars(spark, data_dir), read_table(spark, data_dir, "corporate_actions"))
 
 
+def ticker_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility, worst day, deepest fall and sensitivity to the market, free of splits."""
+    return ticker_risk(adjust_exchange_bars(spark, data_dir))
+
+
 def approx_close_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.approx_close_percentiles(load_bars(spark, data_dir))
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.models import arima, calibration, drift, summaries
+from barcast.models.predict import arima_series
 from barcast.models.series import index_closes
 from barcast.operators import invest, padding, stats
-from barcast.plans.inputs import load_bars
+from barcast.plans.inputs import load_bars, load_close_bars, load_quote_bars
 from barcast.sources.actions import adjusted_quotes
 from barcast.sources.tables import read_table, stored
 
@@ -66,6 +67,44 @@ def adjusted_close_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_padded_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift forecasts with short histories padded first, so that new listings have one too."""
+    rows = padding.pad_short_history(load_bars(spark, data_dir), 30, keep_columns=True)
+    padded = rows.groupBy("ticker").agg(F.coalesce(F.bool_or("is_synthetic"), F.lit(False)).alias("padded"))
+    series = index_closes(rows)
+    first = series.where("t = 1").select("ticker", F.col("price").alias("first_price"))
+    fit = drift.drift_fit(series)
+    forecasts = drift.drift_forecast(fit, HORIZON).join(padded, "ticker").join(first, "ticker").join(fit.select("ticker", F.col("n").alias("n_obs")), "ticker")
+    return forecasts.select("ticker", "step", "date", "padded", "n_obs", "first_price", "last_price", "predicted", "lower_95", "upper_95")
+
+
+def quote_overlay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every downloaded ticker's quote closes, followed by a drift forecast where there are three or more."""
+    closes = load_quote_bars(spark, data_dir).where("close is not null").select("ticker", "date", "close")
+    none = F.lit(None).cast("double")
+    history = closes.select("ticker", "date", F.lit("history").alias("kind"), F.col("close").alias("price"), none.alias("lower_95"), none.alias("upper_95"))
+    forecasts = drift.predict_prices_drift(closes, HORIZON, min_rows=0)
+    return history.union(forecasts.select("ticker", "date", F.lit("forecast"), "predicted", "lower_95", "upper_95"))
+
+
+def close_file_investment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10,000 put into fractional shares of each ticker of the close-only file, valued after a 5-day drift forecast."""
+    end = summaries.horizon_end(drift.predict_prices_drift(load_close_bars(spark, data_dir), 5, min_rows=0)).where("last_price > 0")
+    value = AMOUNT / F.col("last_price") * F.col("predicted")
+    figures = {"current_price": F.col("last_price"), "predicted_price": F.col("predicted"), "shares": AMOUNT / F.col("last_price"), "future_value": value, "return_pct": (value - AMOUNT) / AMOUNT * 100}
+    return end.select("ticker", *(F.round(F.round(x, 6), 2).alias(name) for name, x in figures.items()))
+
+
+def investment_scenarios_auto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10,000 in whole shares along each ticker's automatic forecast; a random walk with drift stands in where no model fits."""
+    series = stored(arima_series(load_bars(spark, data_dir)), "series")
+    automatic = arima.forecast_arima(arima.fit_arima(series, 7), HORIZON).select("ticker", "step", F.col("predicted").alias("chosen"))
+    forecasts = drift.drift_forecast(drift.drift_fit(series), HORIZON).join(automatic, ["ticker", "step"], "left").where("last_price > 0")
+    forecasts = forecasts.withColumn("predicted_price", F.coalesce("chosen", "predicted")).withColumn("shares", F.floor(AMOUNT / F.col("last_price")).cast("double"))
+    value = F.col("shares") * F.col("predicted_price")
+    return forecasts.select("ticker", "step", "date", "last_price", "shares", "predicted_price", value.alias("investment_value"), ((value - AMOUNT) / AMOUNT * 100).alias("return_pct"))
+
+
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = load_bars(spark, data_dir)
     return summaries.history_with_forecast(bars, drift.predict_prices_drift(bars, HORIZON))

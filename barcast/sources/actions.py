@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barcast.operators.stats import utc_date
 from barcast.sources.exchange import BARS_CTE
 from barcast.sources.quotes import newest_version, quote_rows
 
@@ -66,8 +67,8 @@ def adjusted_quotes(downloads: DataFrame, actions: DataFrame) -> DataFrame:
     newest = newest.select(F.col("ticker").alias("symbol"), "date", "kept.*")
     last_days = newest.groupBy("symbol").agg(F.max("date").alias("last_day"))
     rows = newest.where("adjusted is not null").join(actions_in_force(actions, last_days, ["split"]), "symbol", "left")
-    known = F.to_date(F.to_utc_timestamp("downloaded_at", F.current_timezone()))
-    return rows.select(F.col("symbol").alias("ticker"), "date", (F.col("adjusted") / share_factor(F.greatest("date", known))).alias("close"))
+    known = F.greatest(F.col("date"), utc_date(F.col("downloaded_at")))
+    return rows.select(F.col("symbol").alias("ticker"), "date", (F.col("adjusted") / share_factor(known)).alias("close"))
 
 
 # Reference SQL (DuckDB) of the restated bars.
