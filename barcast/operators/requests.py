@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from barcast.functions.numbers import pct_change
 from barcast.models.drift import drift_forecast
 from barcast.operators.range_fits import range_drift_fits
+from barcast.operators.range_stats import describe_ranges
 from barcast.models.summaries import forecast_summary
 from barcast.operators.screen import (
     drift_scores,
@@ -25,7 +26,6 @@ from barcast.operators.screen import (
     window_drift_stats,
 )
 from barcast.operators.history import last_rows
-from barcast.operators.stats import describe_rows
 
 DEFAULT_HORIZON = 30
 DEFAULT_AMOUNT = 10000.0
@@ -98,8 +98,8 @@ def request_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
 
 def describe_requests(validated: DataFrame, bars: DataFrame) -> DataFrame:
     """The ticker description over each valid describe request's range."""
-    rows = request_bars(valid_requests(validated, "describe"), bars)
-    return describe_rows(rows, keys=["request_id", "ticker"])
+    asked = valid_requests(validated, "describe").select("request_id", F.col("ticker_norm").alias("ticker"), "start", "end")
+    return describe_ranges(asked, bars)
 
 
 def _request_fits(validated: DataFrame, bars: DataFrame, kind: str) -> DataFrame:
