@@ -2,9 +2,7 @@
 
 Each request names a kind (describe, forecast, invest, screen), a ticker,
 a date range, a horizon, an amount or a price band.  Requests are first
-validated; valid ones are answered together: bars are equi-joined to the
-requests on the ticker and filtered to each request's range, and the
-per-request work is grouped by ``request_id`` - one plan for all requests
+validated; valid ones are answered together, in one plan for all requests
 rather than one query per request.
 """
 
