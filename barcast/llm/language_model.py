@@ -245,4 +245,5 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
     counts = written(count_grams(documents.filter("not held_out")), "grams")
     model = fit_bigram_model(counts)
-    return score_texts(documents, counts, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    scored = score_texts(documents, counts, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -151,4 +151,5 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts and the keep or drop verdict for every document of the corpus."""
     documents = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").cast("int").alias("label"))
-    return apply_quality_rules(documents, fit_quality_model(documents, labels))
+    judged = apply_quality_rules(documents, fit_quality_model(documents, labels))
+    return judged.select(*(c for c in judged.columns if c != "quality_probability"), "quality_probability")
