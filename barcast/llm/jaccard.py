@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm.components import connected_components
-from barcast.llm.slots import slot_counts
+from barcast.llm.slots import slot_counts, used_slots
 from barcast.llm.tables import read_table, written
 from barcast.llm.textblocks import TextBlock, mix, shingle_hashes, text_blocks
 
@@ -122,6 +122,41 @@ def _promising(entries: DataFrame, percent: int, boundary: int, least_part: int
     return pairs.filter(shared).filter(f"{100 + percent} * least(size_a - place_a, size_b - place_b) >= {percent} * (size_a + size_b)")
 
 
+def _unlisted(size: str, percent: int, boundary: int) -> str:
+    """How many shingles of a large set come after its listed ones."""
+    return f"greatest(0, ceil({percent} * {size} / 100) - 1 - floor(greatest(0, {size} - {boundary}) / {_SHARED_PART}))"
+
+
+def _enough(shared: str, size: str, other: str, longest: str, percent: int, boundary: int) -> str:
+    """Whether sets of ``size`` and ``other`` shingles can link when they share ``shared`` listed ones.
+
+    All shared shingles of one of the two are listed in both or come after its
+    own listed ones.  ``longest`` is the larger size.  Small sets have other keys and pass.
+    """
+    overlap = f"({shared} + {_unlisted(longest, percent, boundary)})"
+    return f"(least({size}, {other}) <= {boundary} or {100 + percent} * {overlap} >= {percent} * ({size} + {other}))"
+
+
+def _open_entries(entries: DataFrame, percent: int, boundary: int, rounds: int = 3) -> DataFrame:
+    """The list entries ``key, a, size_a, place_a, component`` that may still link two components.
+
+    Adds ``live``, the number of a set's entries in such lists.  Where it is too
+    low for any size in a list, the set leaves that list, which may leave others
+    without company; hence some rounds.  This takes sums per list and per set,
+    never pairs, and loses no link.
+    """
+    near, far = f"greatest(smallest, ceil({percent} * size_a / 100))", f"greatest(size_a, least(largest, floor(100 * size_a / {percent})))"
+    enough = _enough("least(live, most_live)", "size_a", near, far, percent, boundary)
+    for _ in range(rounds):
+        parted = entries.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+        entries = entries.join(parted.select("key"), "key")
+        entries = written(entries.join(entries.groupBy("a").agg(F.count("*").alias("live")), "a"), "entries")
+        lists = entries.groupBy("key").agg(F.min("size_a").alias("smallest"), F.max("size_a").alias("largest"), F.max("live").alias("most_live"))
+        entries = entries.join(lists, "key").filter(enough).select("key", "a", "size_a", "place_a", "component", "live")
+        last, entries = entries, entries.drop("live")
+    return last
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs ``a, b`` whose whole sets are alike enough.
 
@@ -134,7 +169,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
         for column in batch.columns:
             yield (column.to_numpy().view(np.uint64) >> np.uint64(64 - _MEMBER_BITS)).astype(np.int64)
 
-    wanted = texts.sparkSession.sparkContext.broadcast(np.packbits(slot_counts(pairs, slots, 1 << _MEMBER_BITS) > 0))
+    wanted = texts.sparkSession.sparkContext.broadcast(used_slots(pairs, slots, 1 << _MEMBER_BITS))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for identity, shingles in _distinct_sets(batches, words):
@@ -212,15 +247,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     best = _promising(lists, percent, boundary, least_part=3).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
     links = _linked(best, texts, words, percent)
 
-    # Entries beside the component of their set; lists whose sets are all in one component are done.
+    # Entries beside the component of their set; only those that can still link two components are paired.
     found = connected_components(links).select(F.col("node").alias("a"), "component")
     entry = lists.select("key", "a", "size_a", "place_a").union(lists.select("key", "b", "size_b", "place_b").distinct())
     entry = entry.join(found, "a", "left").withColumn("component", F.coalesce("component", "a"))
-    key = Window.partitionBy("key")
-    entry = entry.withColumns({"least": F.min("component").over(key), "most": F.max("component").over(key)}).filter("least < most").drop("least", "most")
-    entry = written(entry, "entries")
-    other = entry.select("key", F.col("a").alias("b"), F.col("size_a").alias("size_b"), F.col("place_a").alias("place_b"), F.col("component").alias("other"))
-    rest = _promising(entry.join(other, "key").filter("component < other"), percent, boundary)
+    entry = written(_open_entries(entry, percent, boundary), "entries")
+    other = entry.select("key", *(F.col(c).alias(n) for c, n in (("a", "b"), ("size_a", "size_b"), ("place_a", "place_b"), ("component", "other"), ("live", "live_b"))))
+    largest = "greatest(size_a, size_b)"
+    met = entry.join(other, "key").filter("component < other").filter(f"{percent} * {largest} <= 100 * least(size_a, size_b)")
+    met = met.filter(_enough("least(live, live_b)", "size_a", "size_b", largest, percent, boundary))
+    rest = _promising(met, percent, boundary).filter(_enough("n", "size_a", "size_b", largest, percent, boundary))
     links = links.union(_linked(rest.select("a", "b"), texts, words, percent))
 
     first = identified.filter("identity is not null").groupBy("identity").agg(F.min("doc_id").alias("first"))

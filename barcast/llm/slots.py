@@ -42,3 +42,30 @@ def slot_counts(frame: DataFrame, slots: Callable[[pa.RecordBatch], Iterator[np.
         own = np.frombuffer(row.counts, dtype="<i8")
         out[row.chunk * _CHUNK : row.chunk * _CHUNK + len(own)] = own
     return out
+
+
+def used_slots(frame: DataFrame, slots: Callable[[pa.RecordBatch], Iterator[np.ndarray]], size: int) -> np.ndarray:
+    """Which of ``size`` slots occur in what ``slots`` yields, one bit each, packed from the highest bit of a byte on."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(size, dtype=bool)
+        for batch in batches:
+            for found in slots(batch):
+                seen[found] = True
+        bits = np.packbits(seen)
+        used = [i for i in range(0, len(bits), _CHUNK) if bits[i : i + _CHUNK].any()]
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([bits[i : i + _CHUNK].tobytes() for i in used], pa.binary())], ["start", "bits"])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for start, bits in zip(*(c.to_pylist() for c in batch.columns)):
+                own = np.frombuffer(bits, dtype=np.uint8)
+                joined[start] = joined[start] | own if start in joined else own
+        yield pa.RecordBatch.from_arrays([pa.array(list(joined), pa.int32()), pa.array([b.tobytes() for b in joined.values()], pa.binary())], ["start", "bits"])
+
+    schema = "start int, bits binary"
+    out = np.zeros(-(-size // 8), dtype=np.uint8)
+    for row in frame.mapInArrow(mark, schema).repartition("start").mapInArrow(join, schema).collect():
+        out[row.start : row.start + len(row.bits)] = np.frombuffer(row.bits, dtype=np.uint8)
+    return out
