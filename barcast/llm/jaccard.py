@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.llm.components import connected_components
@@ -111,20 +111,20 @@ def _with_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(out[:, k]) for k in range(7)], ["key", "place", "a", "size_a", "place_b", "b", "size_b"])
 
 
-def _promising(entries: DataFrame, percent: int, boundary: int, least_part: int = 1) -> DataFrame:
+def _promising(entries: DataFrame, percent: int, boundary: int) -> DataFrame:
     """Pairs ``a, b`` that share enough keys, with enough shingles left from the first shared one on.
 
-    ``least_part`` divides the number of keys that a pair must share.
+    As a list shows only pairs with its first set, a third of the keys that linked sets share is asked for.
     """
     pairs = entries.filter(f"{percent} * greatest(size_a, size_b) <= 100 * least(size_a, size_b)").groupBy("a", "b")
     pairs = pairs.agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("place_a", "place_b", "size_a", "size_b")))
-    shared = f"{least_part} * n >= 1 + floor(greatest(0, least(size_a, size_b) - {boundary}) / {_SHARED_PART})"
+    shared = f"3 * n >= 1 + floor(greatest(0, least(size_a, size_b) - {boundary}) / {_SHARED_PART})"
     return pairs.filter(shared).filter(f"{100 + percent} * least(size_a - place_a, size_b - place_b) >= {percent} * (size_a + size_b)")
 
 
 def _unlisted(size: str, percent: int, boundary: int) -> str:
-    """How many shingles of a large set come after its listed ones."""
-    return f"greatest(0, ceil({percent} * {size} / 100) - 1 - floor(greatest(0, {size} - {boundary}) / {_SHARED_PART}))"
+    """At most how many shingles of a large set, of ``size`` or a little less, come after its listed ones; rounding may cost one."""
+    return f"greatest(0, ceil({percent} * {size} / 100) - floor(greatest(0, {size} - {boundary}) / {_SHARED_PART}))"
 
 
 def _enough(shared: str, size: str, other: str, longest: str, percent: int, boundary: int) -> str:
@@ -140,10 +140,9 @@ def _enough(shared: str, size: str, other: str, longest: str, percent: int, boun
 def _open_entries(entries: DataFrame, percent: int, boundary: int, rounds: int = 3) -> DataFrame:
     """The list entries ``key, a, size_a, place_a, component`` that may still link two components.
 
-    Adds ``live``, the number of a set's entries in such lists.  Where it is too
-    low for any size in a list, the set leaves that list, which may leave others
-    without company; hence some rounds.  This takes sums per list and per set,
-    never pairs, and loses no link.
+    Where a set has too few entries in such lists for any size in one of them, it
+    leaves that list, which may leave others without company; hence some rounds.
+    This takes sums per list and per set, never pairs, and loses no link.
     """
     near, far = f"greatest(smallest, ceil({percent} * size_a / 100))", f"greatest(size_a, least(largest, floor(100 * size_a / {percent})))"
     enough = _enough("least(live, most_live)", "size_a", near, far, percent, boundary)
@@ -152,9 +151,39 @@ def _open_entries(entries: DataFrame, percent: int, boundary: int, rounds: int =
         entries = entries.join(parted.select("key"), "key")
         entries = written(entries.join(entries.groupBy("a").agg(F.count("*").alias("live")), "a"), "entries")
         lists = entries.groupBy("key").agg(F.min("size_a").alias("smallest"), F.max("size_a").alias("largest"), F.max("live").alias("most_live"))
-        entries = entries.join(lists, "key").filter(enough).select("key", "a", "size_a", "place_a", "component", "live")
-        last, entries = entries, entries.drop("live")
-    return last
+        entries = entries.join(lists, "key").filter(enough).select("key", "a", "size_a", "place_a", "component")
+    return entries
+
+
+def _open_pairs(entries: DataFrame, percent: int, boundary: int) -> DataFrame:
+    """Pairs ``a, b`` of different components that share enough of their ``entries``.
+
+    Large sets can link only when they share many listed shingles.  So a set may
+    leave out that many, less one, of its longest lists and still meets every
+    partner in a list that both keep; the shared ones are then counted in full.
+    """
+    lists = entries.groupBy("key").agg(F.count("*").alias("length"), F.min("size_a").alias("least"), F.max("size_a").alias("most"))
+    own = Window.partitionBy("a")
+    kept = entries.join(lists, "key").withColumns({
+        "place_in_lists": F.row_number().over(own.orderBy("length", "key")),
+        "least": F.greatest(F.min("least").over(own), F.expr(f"ceil({percent} * size_a / 100)")),
+        "most": F.least(F.max("most").over(own), F.expr(f"floor(100 * size_a / {percent})")),
+        "live": F.count("*").over(own),
+    })
+    needed = [f"ceil({percent} * (size_a + {m}) / {100 + percent}) - {_unlisted(f'greatest(size_a, {m})', percent, boundary)}" for m in ("least", "most")]
+    kept = kept.filter(f"least <= {boundary} or place_in_lists <= live - greatest(1, least({', '.join(needed)}) - 1) + 1")
+    kept = kept.select("key", "a", "size_a", "place_a", "component", "live")
+    other = kept.select("key", *(F.col(c).alias(n) for c, n in (("a", "b"), ("size_a", "size_b"), ("place_a", "place_b"), ("component", "other"), ("live", "live_b"))))
+    largest = "greatest(size_a, size_b)"
+    met = kept.join(other, "key").filter("component < other").filter(f"{percent} * {largest} <= 100 * least(size_a, size_b)")
+    met = met.filter(_enough("least(live, live_b)", "size_a", "size_b", largest, percent, boundary))
+    pairs = met.groupBy("a", "b", "size_a", "size_b").agg(F.min("place_a").alias("place_a"), F.min("place_b").alias("place_b"))
+    follow = f"{100 + percent} * least(size_a - place_a, size_b - place_b) >= {percent} * (size_a + size_b)"
+    pairs = pairs.filter(f"least(size_a, size_b) > {boundary} or {follow}")
+    keys = entries.groupBy("a").agg(F.collect_list("key").alias("keys_a"))
+    pairs = pairs.join(keys, "a").join(keys.select(F.col("a").alias("b"), F.col("keys_a").alias("keys_b")), "b")
+    shared = pairs.withColumn("n", F.size(F.array_intersect("keys_a", "keys_b")))
+    return shared.filter(_enough("n", "size_a", "size_b", largest, percent, boundary)).select("a", "b")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -244,7 +273,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     lists = written(lists.withColumnRenamed("place", "place_a").filter("a <> b"), "lists")
 
     # Every set beside the one that most of its lists begin with; some pairs are missed here, none below.
-    best = _promising(lists, percent, boundary, least_part=3).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+    best = _promising(lists, percent, boundary).groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
     links = _linked(best, texts, words, percent)
 
     # Entries beside the component of their set; only those that can still link two components are paired.
@@ -252,12 +281,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     entry = lists.select("key", "a", "size_a", "place_a").union(lists.select("key", "b", "size_b", "place_b").distinct())
     entry = entry.join(found, "a", "left").withColumn("component", F.coalesce("component", "a"))
     entry = written(_open_entries(entry, percent, boundary), "entries")
-    other = entry.select("key", *(F.col(c).alias(n) for c, n in (("a", "b"), ("size_a", "size_b"), ("place_a", "place_b"), ("component", "other"), ("live", "live_b"))))
-    largest = "greatest(size_a, size_b)"
-    met = entry.join(other, "key").filter("component < other").filter(f"{percent} * {largest} <= 100 * least(size_a, size_b)")
-    met = met.filter(_enough("least(live, live_b)", "size_a", "size_b", largest, percent, boundary))
-    rest = _promising(met, percent, boundary).filter(_enough("n", "size_a", "size_b", largest, percent, boundary))
-    links = links.union(_linked(rest.select("a", "b"), texts, words, percent))
+    rest = _open_pairs(entry, percent, boundary)
+    links = links.union(_linked(rest, texts, words, percent))
 
     first = identified.filter("identity is not null").groupBy("identity").agg(F.min("doc_id").alias("first"))
     sets = first.join(connected_components(links).withColumnRenamed("node", "identity"), "identity", "left")
