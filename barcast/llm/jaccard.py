@@ -5,8 +5,9 @@ common order of shingles is; rare ones come first here.  Small sets meet by
 pairs of such shingles, which few other texts share; large ones, for which pairs
 would be too many, meet in the inverted lists of single shingles.  A cost
 estimate draws the boundary.  In every list, all sets are first compared with
-the least edited one alone; only sets that this leaves in different components
-are then compared with each other, so no group of copies is expanded into pairs.
+the least edited one alone, so no group of copies is expanded into pairs.  What
+this leaves in different components meets again, but for sets that share too
+little with any other component, and in each set's shortest lists only.
 """
 
 from __future__ import annotations
