@@ -1,7 +1,9 @@
-"""Streaming readers for landing folders of Parquet files."""
+"""Streaming readers for landing folders of Parquet files and for stored tables."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,3 +20,14 @@ def stream_files(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """Stream the rows of ``{data_dir}/{name}.parquet``, a single file or a
+    folder of part files, oldest file first.
+
+    The name stands in braces because Spark takes a plain path for a folder;
+    a pattern finds files and the files of folders alike.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    return reader.parquet(os.path.join(data_dir, f"{{{name}.parquet}}"))
