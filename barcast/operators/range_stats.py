@@ -43,8 +43,9 @@ def day_blocks(rows: DataFrame) -> DataFrame:
     )
 
 
-def covering_blocks(first: Column, end: Column) -> Column:
-    """The blocks (``size, block``) that together hold the places from ``first`` to before ``end``."""
+def covering_blocks(first: Column, end: Column, largest: int = LARGEST_BLOCK) -> Column:
+    """The blocks (``size, block``) that together hold the places from ``first`` to before ``end``;
+    no size is above ``largest``."""
     nothing = F.array().cast("array<struct<size:int,block:bigint>>")
 
     def taken(condition: Column, size: Column, block: Column) -> Column:
@@ -58,10 +59,10 @@ def covering_blocks(first: Column, end: Column) -> Column:
 
     def finished(state: Column) -> Column:
         rest = F.when(state.l < state.r, F.sequence(state.l, state.r - 1)).otherwise(F.array().cast("array<bigint>"))
-        return F.concat(state.found, F.transform(rest, lambda b: F.struct(F.lit(LARGEST_BLOCK).alias("size"), b.alias("block"))))
+        return F.concat(state.found, F.transform(rest, lambda b: F.struct(F.lit(largest).alias("size"), b.alias("block"))))
 
     start = F.struct(first.cast("long").alias("l"), end.cast("long").alias("r"), nothing.alias("found"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(LARGEST_BLOCK - 1)), start, doubled, finished)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(largest - 1)), start, doubled, finished)
 
 
 def places_of_ranges(ranges: DataFrame, rows: DataFrame) -> DataFrame:

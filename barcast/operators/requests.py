@@ -8,13 +8,12 @@ rather than one query per request.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.numbers import pct_change
 from barcast.models.drift import drift_forecast
+from barcast.operators.band_screen import BAND, best_per_band
 from barcast.operators.range_fits import range_drift_fits
 from barcast.operators.range_stats import describe_ranges
 from barcast.models.summaries import forecast_summary
@@ -29,14 +28,6 @@ DEFAULT_HORIZON = 30
 DEFAULT_AMOUNT = 10000.0
 DEFAULT_START = "2020-01-01"
 
-# Price buckets for matching screen bands with tickers' closes: geometric
-# with this ratio, clipped to [PRICE_FLOOR, PRICE_CEILING] so a band never
-# spans more than a few hundred buckets; non-positive closes share one bucket.
-BUCKET_RATIO = 1.25
-PRICE_FLOOR = 1e-4
-PRICE_CEILING = 1e12
-NON_POSITIVE_BUCKET = -1_000_000
-
 
 def request_validation(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Check every request and give the first reason it cannot run.
@@ -136,53 +127,19 @@ def request_valuations(validated: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def _price_bucket(price: Column) -> Column:
-    clipped = F.least(F.greatest(price, F.lit(PRICE_FLOOR)), F.lit(PRICE_CEILING))
-    b = F.floor(F.log(clipped) / F.lit(math.log(BUCKET_RATIO))).cast("int")
-    return F.when(price > 0, b).otherwise(F.lit(NON_POSITIVE_BUCKET))
-
-
-def band_matches(bands: DataFrame, bars: DataFrame) -> DataFrame:
-    """``(request_id, ticker)`` for every band that holds one of the ticker's
-    closes, of any date.
-
-    An exact range test for many bands against many closes, done as an
-    equi-join: each ticker's distinct closes are grouped into geometric
-    price buckets, each band is expanded to the buckets it covers, and the
-    exact test runs only on the closes of shared buckets.
-    """
-    closes = bars.where(F.col("close").isNotNull()).select("ticker", "close").distinct()
-    buckets = closes.groupBy("ticker", _price_bucket(F.col("close")).alias("bucket")).agg(
-        F.min("close").alias("_lo"), F.max("close").alias("_hi"),
-        F.collect_list("close").alias("_closes"),
-    )
-    low, high = F.col("band_low"), F.col("band_high")
-    positive = F.when(high > 0, F.sequence(_price_bucket(F.greatest(low, F.lit(PRICE_FLOOR))), _price_bucket(high)))
-    covered = F.concat(
-        F.coalesce(positive, F.array().cast("array<int>")),
-        F.when(low <= 0, F.array(F.lit(NON_POSITIVE_BUCKET))).otherwise(F.array().cast("array<int>")),
-    )
-    wanted = bands.select("request_id", "band_low", "band_high", F.explode(covered).alias("bucket"))
-    pairs = wanted.join(buckets, "bucket", "inner")
-    inside = (F.col("_lo") >= low) & (F.col("_hi") <= high)
-    hit = inside | F.exists("_closes", lambda c: (c >= low) & (c <= high))
-    return pairs.where(hit).select("request_id", "ticker").distinct()
-
-
 def screen_requests_drift(validated: DataFrame, bars: DataFrame, k: int = 10) -> DataFrame:
     """Each valid screen request answered with its own band and horizon
     over all bars, ranked and cut to ``k`` per request.
 
     Windows and drift fits do not depend on the band, so they are computed
-    once per ticker and shared by every request.
+    once per ticker and shared by every request.  The drift relative to the
+    price orders tickers as their returns do at any horizon, so each distinct
+    band needs only its ``k`` best tickers, whatever the horizons asked.
     """
-    reqs = valid_requests(validated, "screen")
-    matches = band_matches(reqs, bars)
+    reqs = valid_requests(validated, "screen").select("request_id", "horizon", *BAND)
     stats = window_drift_stats(last_rows(bars, 60))
-    per_request = matches.join(stats, "ticker", "inner").join(
-        reqs.select("request_id", "horizon"), "request_id", "inner"
-    )
-    scored = drift_scores(per_request, F.col("horizon"), keys=["request_id", "ticker"])
+    best = best_per_band(reqs, bars, stats.withColumn("score", F.try_divide("drift", "current_price")), k)
+    scored = drift_scores(reqs.join(best, BAND), F.col("horizon"), keys=["request_id", "ticker"])
     top = top_by_return_per(scored, ["request_id"], k)
     return top.select("request_id", "rank", "ticker", "current_price", "predicted_return")
 
