@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.plans.inputs import load_bars, load_close_bars, load_quote_bars, load_universe
+from barcast.plans.inputs import load_bars, load_close_bars, load_quote_bars, load_universe, stored_bars
 from barcast.session import fresh_dir
 from barcast.sources import exchange, export, listing, unified
 from barcast.sources.tables import read_table
@@ -75,7 +75,7 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_bars_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export.write_bars_by_year(load_bars(spark, data_dir), fresh_dir(spark, "bars_by_year"))
+    return export.write_bars_by_year(stored_bars(spark, data_dir), fresh_dir(spark, "bars_by_year"))
 
 
 def unified_bars(spark: SparkSession, data_dir: str) -> DataFrame:
