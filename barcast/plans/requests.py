@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.operators import request_log
 from barcast.operators import requests as req
-from barcast.plans.inputs import load_bars
+from barcast.plans.inputs import load_bars, stored_bars
 from barcast.session import fresh_dir
 from barcast.sources.tables import read_table
 
@@ -49,4 +49,4 @@ def screen_requests_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the whole log; answers and rejected requests are written to a new folder below the checkpoint root."""
     requests = read_table(spark, data_dir, "analysis_requests")
-    return request_log.answer_request_log(requests, load_bars(spark, data_dir), fresh_dir(spark, "request_answers"))
+    return request_log.answer_request_log(requests, stored_bars(spark, data_dir), fresh_dir(spark, "request_answers"))
