@@ -286,6 +286,10 @@ def fit_arima(
             def whole(part: int) -> pa.Array:
                 return pa.array([int(c[part]) if c else None for c in chosen], pa.int32())
 
+            def term(t: int, differences: int) -> str:
+                """The name of a term; a constant in differences once taken is the series' drift."""
+                return "drift" if t == 0 and differences == 1 else labels[t]
+
             def label(c: tuple[int, int, int, int, bool] | None, d: int, sd: int) -> str | None:
                 season = f"({c[2]},{sd},{c[3]})[{period}]" if c and (c[2] or sd or c[3]) else ""
                 return c and f"ARIMA({c[0]},{d},{c[1]}){season}" + (" with constant" if c[4] else "")
@@ -295,7 +299,7 @@ def fit_arima(
                 "status": pa.array(np.where(found, "ok", np.where(enough, "fit_failed", "insufficient_data"))), "n_obs": own["n"], "period": pa.array(np.full(len(n), period), pa.int32()),
                 "p": whole(0), "q": whole(1), "sp": whole(2), "sq": whole(3), "constant": pa.array([c[4] if c else None for c in chosen], pa.bool_()),
                 "model": pa.array([label(*x) for x in zip(chosen, d, sd)], pa.string()),
-                "coefs": pa.array([[{"term": labels[t], "estimate": w[t], "std_error": e[t]} for t in own_terms] if c else None for c, own_terms, w, e in zip(chosen, terms, best["weights"], best["errors"])], schema_of_coefs),
+                "coefs": pa.array([[{"term": term(t, times), "estimate": w[t], "std_error": e[t]} for t in own_terms] if c else None for c, own_terms, w, e, times in zip(chosen, terms, best["weights"], best["errors"], d + sd)], schema_of_coefs),
                 "sigma2": real(sigma2), "loglik": real(loglik), "aic": real(2 * k - 2 * loglik), "aicc": real(2 * k - 2 * loglik + 2 * k * (k + 1) / np.maximum(n - k - 1, 1)), "bic": real(k * np.log(np.maximum(n, 1)) - 2 * loglik),
                 "weights": pa.array([w.tolist() if f else None for w, f in zip(best["weights"], found)], pa.list_(pa.float64())),
                 "last_price": pa.array([p[-1] for p in own["recent_prices"].to_pylist()]),
