@@ -72,13 +72,15 @@ def collapsed_closes(bars: DataFrame, min_rows: int = 30, keys: Iterable[str] =
 
 
 def drift_stats(bars: DataFrame, min_rows: int = 30, keys: Iterable[str] = ("ticker",)) -> DataFrame:
-    """The drift fit of :func:`drift_fit`, computed without expanding copies.
-
-    Exact copies of a row are first collapsed to one row with a count (a
-    ``groupBy`` over every column, combined map-side), so a file re-sent
-    many times never reaches the per-ticker window as many rows.  Copies
-    are adjacent in row order, so each extra copy adds one zero difference:
-    the window only needs the previous distinct close, and the sums follow.
+    """The drift fit of :func:`drift_fit`, computed month by month.
+
+    The rows are dealt by key and month, into as many tasks as the session
+    has shuffle partitions, so a task holds a small share of the table
+    however large it is.  There, exact copies of a row are collapsed to one
+    row with a count.  Copies are adjacent in row order, so each extra copy
+    adds one zero difference: the sums need only the previous distinct close.
+    Each month then leaves one short row, and the step from one month's last
+    close to the next one's first completes the sums.
     """
     from pyspark.sql import Window
 
@@ -86,23 +88,37 @@ def drift_stats(bars: DataFrame, min_rows: int = 30, keys: Iterable[str] = ("tic
     from barcast.schema import order_columns, row_order
 
     keys = list(keys)
-    rows = dated(bars)
-    cols = [c for c in rows.columns if c not in keys]
-    copies = rows.groupBy(*keys, *cols).agg(F.count("*").alias("_c"))
-    if min_rows > 0:
-        copies = copies.withColumn("_n_dated", F.sum("_c").over(Window.partitionBy(*keys)))
-        copies = copies.where(F.col("_n_dated") >= min_rows)
-    kept = copies.where(F.col("close").isNotNull())
-    order = order_columns(kept)
-    w = Window.partitionBy(*keys).orderBy(*row_order(columns=order))
-    step = F.col("close") - F.lag("close").over(w)
-    sums = kept.withColumn("_d", step).groupBy(*keys).agg(
-        F.sum("_c").cast("int").alias("n"),
-        F.max_by("close", F.struct(*[F.col(c) for c in order])).alias("last_price"),
-        F.max("date").alias("last_date"),
-        F.sum("_d").alias("_sum_d"),
-        F.sum(F.col("_d") * F.col("_d")).alias("_sum_d2"),
+    months = [*keys, "_month"]
+    rows = dated(bars).withColumn("_month", F.trunc("date", "month"))
+    cols = [c for c in rows.columns if c not in months]
+    # A stated number of partitions is not merged into fewer, larger ones.
+    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = rows.repartition(tasks, *months).groupBy(*months, *cols).agg(F.count("*").alias("_c"))
+    w = Window.partitionBy(*months).orderBy(*row_order(columns=order_columns(rows)))
+    before = Window.unboundedPreceding, -1
+    has = F.col("close").isNotNull()
+    step = F.col("close") - F.last("close", ignorenulls=True).over(w.rowsBetween(*before))
+    place = F.when(has, F.col("_t"))
+    by_month = copies.withColumns({"_d": step, "_t": F.row_number().over(w)}).groupBy(*months).agg(
+        F.sum("_c").alias("_n_dated"),
+        F.sum(F.when(has, F.col("_c"))).alias("_n"),
+        F.min_by("close", place).alias("_first"),
+        F.max_by("close", place).alias("_last"),
+        F.max(F.when(has, F.col("date"))).alias("_last_date"),
+        F.sum("_d").alias("_sd"),
+        F.sum(F.col("_d") * F.col("_d")).alias("_sd2"),
     )
+    w = Window.partitionBy(*keys).orderBy("_month").rowsBetween(*before)
+    gap = F.col("_first") - F.last("_last", ignorenulls=True).over(w)
+    zero = F.lit(0.0)
+    sums = by_month.withColumn("_gap", gap).groupBy(*keys).agg(
+        F.sum("_n_dated").alias("_n_dated"),
+        F.sum("_n").cast("int").alias("n"),
+        F.max_by("_last", F.when(F.col("_n") > 0, F.col("_month"))).alias("last_price"),
+        F.max("_last_date").alias("last_date"),
+        F.sum(F.coalesce("_sd", zero) + F.coalesce("_gap", zero)).alias("_sum_d"),
+        F.sum(F.coalesce("_sd2", zero) + F.coalesce(F.col("_gap") * F.col("_gap"), zero)).alias("_sum_d2"),
+    ).where((F.col("_n_dated") >= min_rows) & (F.col("n") > 0))
     m = (F.col("n") - 1).cast("double")
     drift = F.when(m > 0, F.coalesce(F.col("_sum_d"), F.lit(0.0)) / m)
     ss = F.coalesce(F.col("_sum_d2"), F.lit(0.0)) - m * F.col("drift") * F.col("drift")

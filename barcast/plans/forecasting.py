@@ -9,7 +9,7 @@ from barcast.models import arima, calibration, drift, summaries
 from barcast.models.predict import arima_series
 from barcast.models.series import index_closes
 from barcast.operators import invest, padding, stats
-from barcast.plans.inputs import load_bars, load_close_bars, load_quote_bars
+from barcast.plans.inputs import load_bars, load_close_bars, load_quote_bars, stored_bars
 from barcast.sources.actions import adjusted_quotes
 from barcast.sources.tables import read_table, stored
 
@@ -106,8 +106,8 @@ def investment_scenarios_auto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = load_bars(spark, data_dir)
-    return summaries.history_with_forecast(bars, drift.predict_prices_drift(bars, HORIZON))
+    bars = stored_bars(spark, data_dir)
+    return summaries.history_with_forecast(bars, stored(drift.predict_prices_drift(bars, HORIZON), "forecasts"))
 
 
 def pad_short_history(spark: SparkSession, data_dir: str) -> DataFrame:
